@@ -182,3 +182,17 @@ def opening_counts(flags: DataFrame) -> DataFrame:
 def report_dates(opening: DataFrame, closing: DataFrame) -> DataFrame:
     """Every date of the opening or closing counts; calendar gaps are not filled."""
     return opening.select("date").union(closing.select("date")).distinct()
+
+
+def clinic_daily_summary(flags: DataFrame) -> DataFrame:
+    """Failing assets, new and closed cases per clinic and day (NULL clinic is a group)."""
+    w = _weight(flags)
+    per_asset = flags.groupBy("cmh_id", "date", "asset_id").agg(
+        F.sum(F.col("new_case") * w).alias("_new"),
+        F.sum(F.col("closed_case") * w).alias("_closed"),
+    )
+    return per_asset.groupBy("cmh_id", "date").agg(
+        F.count("asset_id").alias("failing_assets"),
+        F.sum("_new").cast("bigint").alias("new_cases"),
+        F.sum("_closed").cast("bigint").alias("closed_cases"),
+    )

@@ -187,3 +187,71 @@ def tickets_without_outage(
         .otherwise("no case in window")
     )
     return explained.select("asset_name", "completed_date", "case_number", reason.alias("reason"))
+
+
+def outages_without_ticket(
+    cases: DataFrame, support_cases: DataFrame, as_of: DateLike, days: int = 30,
+    min_length: int = 2, grace_days: int = 3,
+) -> DataFrame:
+    """Recent closed multi-day outages whose clinic opened no ticket around them.
+
+    A case is covered when its clinic has a ticket created between its start and
+    ``grace_days`` after its end. Rather than pairing every case with every ticket of
+    its clinic (the enterprise clinic has many of both), each case is expanded to the
+    days it covers and semi-joined with the distinct (clinic, day) pairs on which
+    tickets were created, so every case-day meets at most one row.
+    """
+    t = as_date(as_of)
+    lo, hi = t - dt.timedelta(days=days - 1), t - dt.timedelta(days=1)
+    recent = cases.filter(
+        ~F.col("is_open")
+        & (F.col("length_days") >= min_length)
+        & F.col("end_date").between(F.lit(lo), F.lit(hi))
+        & F.col("cmh_id").isNotNull()
+    ).select("asset_id", "start_date", "end_date", "cmh_id")
+    case_days = recent.select(
+        "asset_id", "start_date", "cmh_id",
+        F.explode(F.sequence("start_date", F.date_add("end_date", grace_days))).alias("day"),
+    )
+    ticket_days = support_cases.select("cmh_id", F.col("created_date").alias("day")).distinct()
+    covered = case_days.join(ticket_days, ["cmh_id", "day"], "left_semi").select(
+        "asset_id", "start_date"
+    ).distinct()
+    return recent.join(covered, ["asset_id", "start_date"], "left_anti")
+
+
+def time_to_ticket_close(matches: DataFrame) -> DataFrame:
+    """Days from outage start to ticket completion, per month of completion."""
+    days = F.datediff("completed_date", "start_date")
+    rows = matches.select(F.trunc("completed_date", "month").alias("month"), days.alias("days"))
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.avg("days").cast("double").alias("mean_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
+        F.max("days").cast("int").alias("max_days"),
+    )
+
+
+def ticket_import_duplicates(closed_import: DataFrame, support_cases: DataFrame) -> DataFrame:
+    """Case numbers imported more than once, or unknown to the ticket system."""
+    per_case = closed_import.groupBy("case_number").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("asset_name").alias("asset_names"),
+        F.count_distinct("completed_date").alias("completion_dates"),
+    )
+    known = support_cases.select("case_number").distinct().withColumn("_known", F.lit(True))
+    joined = per_case.join(known, "case_number", "left").withColumn(
+        "known", F.col("_known").isNotNull()
+    )
+    return joined.filter((F.col("rows") > 1) | ~F.col("known")).select(
+        "case_number", "rows", "asset_names", "completion_dates", "known"
+    )
+
+
+def clinic_ticket_load(support_cases: DataFrame) -> DataFrame:
+    """Tickets opened and still unresolved per clinic and week (weeks start on Monday)."""
+    week = F.date_trunc("week", F.col("created_date")).cast("date")
+    return support_cases.groupBy("cmh_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count(F.when(~F.col("status").eqNullSafe(F.lit("Closed")), 1)).alias("unresolved"),
+    )

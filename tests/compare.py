@@ -28,7 +28,9 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
-    return pd.DataFrame.from_records(cur.fetchall(), columns=columns, coerce_float=False)
+    rows = cur.fetchall()
+    frame = pd.DataFrame({c: pd.Series([r[i] for r in rows], dtype=object) for i, c in enumerate(columns)})
+    return frame[columns] if columns else frame
 
 
 def _norm_value(v):

@@ -43,6 +43,11 @@ class SchemaMismatch(ValueError):
     """Raised when stored data does not carry the declared schema."""
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a declared schema, in order (needs no Spark session)."""
+    return [part.strip().split()[0] for part in SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 

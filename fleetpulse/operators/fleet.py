@@ -46,7 +46,12 @@ def installed_ids(assets: DataFrame, status: str = INSTALLED) -> DataFrame:
 def disconnected_by_rank(
     issues: DataFrame, assets: DataFrame, accounts: DataFrame, status: str = INSTALLED
 ) -> DataFrame:
-    """Failing devices with the given current status per day and rank, by platform."""
+    """Failing devices with the given current status per day and rank, by platform.
+
+    Rows are first reduced to distinct (date, device, clinic) with platform flags, which
+    combines repeated rows map-side with a hash aggregate; a second small aggregate per
+    (date, rank, device) then counts each device once per rank.
+    """
     rows = issues.groupBy("date", "ams_id", "cmh_id").agg(
         _ind(F.col("device_type") == "AMP").alias("_amp"),
         _ind(F.col("device_type") == "LMP").alias("_lmp"),
@@ -94,7 +99,7 @@ def installed_base_by_rank(
     case. Devices without a registry or SKU match count in ``total_wrs`` only; repeated
     rows and a day exported twice do not change the counts.
     """
-    devices = (
+    rows = (
         history.filter((F.col("product") == product) & (F.col("status") == status))
         .select(
             export_day("export_date").alias("date"),
@@ -105,7 +110,7 @@ def installed_base_by_rank(
         .distinct()
     )
     ranks = account_ranks(accounts).filter(F.col("ranking").isNotNull())
-    ranked = devices.join(ranks, "cmh_id", "inner")
+    ranked = rows.join(ranks, "cmh_id", "inner")
     typed = ranked.join(tag_platforms(registry, sku, sku_type), "tag_key", "left")
     per_device = typed.groupBy("date", "ranking", "ams_id").agg(
         F.max(F.coalesce("_lmp", F.lit(0))).alias("_lmp"),

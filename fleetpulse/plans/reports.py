@@ -78,7 +78,8 @@ def case_rollforward_by_rank(
 ) -> DataFrame:
     """The daily roll-forward split by the clinic rank of each asset."""
     src, t, classes = _flag_classes(spark, root, as_of)
-    clinic_map = balances.asset_clinic_map(classes)
+    # The map needs no flags: one map-side-combined aggregate over the feed.
+    clinic_map = balances.asset_clinic_map(src.issues)
     out = balances.case_rollforward_by_rank(
         balances.posted_rows(classes), clinic_map, src.table("clinic_accounts"), t
     )

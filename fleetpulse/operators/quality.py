@@ -86,19 +86,26 @@ def feed_gap_days(issues: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def orphan_issue_rows(issues: DataFrame, assets: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per day: rows, rows of unknown devices, of devices not installed, of unknown clinics."""
+    """Per day: rows, rows of unknown devices, of devices not installed, of unknown clinics.
+
+    Rows are first counted per (date, ams_id, cmh_id), combining map-side, so the joins
+    see one row per device and day, and rows with NULL ids collapse before any shuffle
+    instead of all landing in one join partition.
+    """
+    counted = issues.groupBy("date", "ams_id", "cmh_id").agg(F.count(F.lit(1)).alias("_n"))
     status = assets.select("ams_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
     clinics = accounts.select("cmh_id").distinct().withColumn("_account", F.lit(True))
-    joined = issues.select("date", "ams_id", "cmh_id").join(status, "ams_id", "left").join(
-        clinics, "cmh_id", "left"
-    )
+    joined = counted.join(status, "ams_id", "left").join(clinics, "cmh_id", "left")
     known = F.col("_known").isNotNull()
     not_installed = known & (F.col("_status").isNull() | (F.col("_status") != INSTALLED))
+    n = F.col("_n")
     return joined.groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(~known, 1)).alias("no_asset"),
-        F.count(F.when(not_installed, 1)).alias("not_installed"),
-        F.count(F.when(F.col("_account").isNull(), 1)).alias("no_account"),
+        F.sum(n).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~known, n)), F.lit(0)).cast("bigint").alias("no_asset"),
+        F.coalesce(F.sum(F.when(not_installed, n)), F.lit(0)).cast("bigint").alias("not_installed"),
+        F.coalesce(F.sum(F.when(F.col("_account").isNull(), n)), F.lit(0)).cast("bigint").alias(
+            "no_account"
+        ),
     )
 
 

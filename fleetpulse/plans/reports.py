@@ -245,3 +245,36 @@ def enrich_closed_cases(spark: SparkSession, root: str, target: str | None = Non
         src.table("closed_ticket_import"), src.table("support_cases"), src.table("asset_history")
     )
     return save_table(out, target or new_run_dir(spark, "enrich_closed_cases"))
+
+
+def daily_report_set(
+    spark: SparkSession, root: str, as_of: DateLike | None = None
+) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """The seven daily reports for one day, sharing their intermediate results.
+
+    The case flags are computed once for the four balance reports and the coverage
+    once for the two rate reports; both are persisted while the reports are written.
+    Returns the reports by name and the persisted intermediates (to release after).
+    """
+    src = inputs(spark, root)
+    t = src.as_of(as_of)
+    classes = lifecycle.flag_classes(src.issues, t, src.first_date).persist()
+    coverage = _coverage(spark, root, fleet.DEFAULT_SINCE).persist()
+    summary = balances.daily_case_summary(classes)
+    posted = balances.posted_rows(classes)
+    metrics = fleet.daily_rank_metrics(
+        src.issues, src.table("asset_current"), src.table("clinic_accounts"), t,
+        src.first_date, since=t - dt.timedelta(days=1),
+    )
+    out = {
+        "daily_case_summary": summary,
+        "case_balance_next_row": balances.case_balance_next_row(summary, t),
+        "case_rollforward": balances.case_rollforward(posted, t),
+        "case_rollforward_by_rank": balances.case_rollforward_by_rank(
+            posted, balances.asset_clinic_map(src.issues), src.table("clinic_accounts"), t
+        ),
+        "fleet_coverage": coverage,
+        "disconnect_rate_by_band": fleet.disconnect_rate_by_band(coverage),
+        "current_snapshot": fleet.current_snapshot(metrics, t),
+    }
+    return out, [classes, coverage]

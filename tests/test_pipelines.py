@@ -25,17 +25,21 @@ def same_rows(a, b):
 def test_report_refresh_is_rerunnable_and_resumable(spark, root, scratch_dir, monkeypatch):
     target = os.path.join(scratch_dir, "reports")
     names = list(pipelines.DAILY_REPORTS)
-    # A stop part way: the fourth report fails after three have been stored.
-    broken = dict(pipelines.DAILY_REPORTS)
+    # A stop part way: the fourth report's write fails after three have been stored.
+    real_write = pipelines.overwrite_partitions
+    calls = []
 
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped")
+    def stop_on_fourth(*args, **kwargs):
+        calls.append(args[1])
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        return real_write(*args, **kwargs)
 
-    broken[names[3]] = stop
-    monkeypatch.setattr(pipelines, "DAILY_REPORTS", broken)
+    monkeypatch.setattr(pipelines, "overwrite_partitions", stop_on_fourth)
     with pytest.raises(RuntimeError):
         pipelines.report_refresh(spark, root, as_of=AS_OF, target=target)
     monkeypatch.undo()
+    assert len(calls) == 4
 
     first = {r.report: r.row_count for r in pipelines.report_refresh(spark, root, as_of=AS_OF, target=target).collect()}
     again = {r.report: r.row_count for r in pipelines.report_refresh(spark, root, as_of=AS_OF, target=target).collect()}

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.days import DateLike, as_date
 from fleetpulse.operators import balances, lifecycle
 from fleetpulse.operators.quality import utc_day
-from fleetpulse.sources.publish import path_exists, write_marker
+from fleetpulse.sources.publish import list_children, path_exists, write_marker
 from fleetpulse.sources.stored import done_keys, overwrite_partitions, safe_key
 from fleetpulse.sources.tables import column_names, schema_of
 
@@ -114,13 +114,25 @@ class FlagStore:
         self._mark(key, min(dated) if dated else None)
 
     def _stored_rows(self, days: set[dt.date], undated: bool, include: set[str]) -> DataFrame:
-        stored = self.spark.read.schema(
-            schema_of("screen_issue_daily").add("batch", "string")
-        ).parquet(self.feed_path)
-        wanted = F.col("date").isin(sorted(days)) | (F.col("date") > F.lit(self.as_of))
+        """Stored rows of the given days (and of days after the as-of day).
+
+        Only those date folders are listed, so the cost does not grow with the history.
+        """
+        folders = [f"{self.feed_path}/date={d.isoformat()}" for d in sorted(days)]
+        later = [
+            f"{self.feed_path}/{name}"
+            for name in list_children(self.spark, self.feed_path)
+            if name.startswith("date=") and name[5:] > self.as_of.isoformat()
+            and name[5:] != "__HIVE_DEFAULT_PARTITION__"
+        ]
         if undated:
-            wanted = wanted | F.col("date").isNull()
-        return stored.filter(wanted & F.col("batch").isin(sorted(include))).drop("batch")
+            later.append(f"{self.feed_path}/date=__HIVE_DEFAULT_PARTITION__")
+        paths = [p for p in folders + later if path_exists(self.spark, p)]
+        schema = schema_of("screen_issue_daily").add("batch", "string")
+        if not paths:
+            return self.spark.createDataFrame([], schema).drop("batch")
+        stored = self.spark.read.schema(schema).option("basePath", self.feed_path).parquet(*paths)
+        return stored.filter(F.col("batch").isin(sorted(include))).drop("batch")
 
     def _reflag(self, affected: set[dt.date], d0, undated: bool, include: set[str]) -> None:
         rows = self._stored_rows(_around(affected, 1), undated, include)
@@ -128,12 +140,15 @@ class FlagStore:
         keep = F.col("date").isin(sorted(affected))
         if undated:
             keep = keep | F.col("date").isNull()
-        classes = classes.filter(keep).persist()
+        classes = classes.filter(keep)
+        if not self.keep_summary:
+            overwrite_partitions(lifecycle.expand_weight(classes), self.flags_path, ["date"])
+            return
+        classes = classes.persist()
         try:
             overwrite_partitions(lifecycle.expand_weight(classes), self.flags_path, ["date"])
-            if self.keep_summary:
-                summary = balances.daily_case_summary(classes)
-                overwrite_partitions(summary, self.summary_path, ["date"])
+            summary = balances.daily_case_summary(classes)
+            overwrite_partitions(summary, self.summary_path, ["date"])
         finally:
             classes.unpersist()
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from fleetpulse.sources.publish import output_root
+
 SESSION_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -51,11 +54,12 @@ def build_session(
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Point ``SparkContext`` at the session's checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``; ``fallback`` is set only where
-    that setting is absent (tests, a laptop).
+    that setting is absent (tests, a laptop). Without either, a folder under the
+    output root is used, which on a cluster is shared storage.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,11 +68,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    target = configured or fallback
-    if target:
-        sc.setCheckpointDir(target)
-        return sc.getCheckpointDir()
-    return None
+    target = configured or fallback or f"{output_root(spark)}/_checkpoints"
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()
 
 
 def apply_report_conf(spark: SparkSession) -> None:

@@ -1,12 +1,9 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from fleetpulse.session import build_session  # noqa: E402
+from fleetpulse.session import build_session
 
 
 @pytest.fixture(scope="session")

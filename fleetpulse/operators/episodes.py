@@ -209,3 +209,20 @@ def incident_days(
     return scored.filter(
         F.col("failing_assets") > F.col("baseline_mean") + sigmas * F.col("baseline_sd")
     )
+
+
+def case_rank_migration(runs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cases whose clinic rank on the last day differs from the rank on the first day.
+
+    A day's clinic is the largest clinic id among its rows; a clinic's rank is the
+    largest ranking among its accounts. NULL ranks compare as values, so a case that
+    moves to a clinic without an account is listed too.
+    """
+    ranks = clinic_ranking(accounts)
+    first = ranks.select(F.col("cmh_id").alias("first_cmh_id"), F.col("ranking").alias("first_ranking"))
+    last = ranks.select(F.col("cmh_id").alias("last_cmh_id"), F.col("ranking").alias("last_ranking"))
+    ranked = runs.join(first, "first_cmh_id", "left").join(last, "last_cmh_id", "left")
+    return ranked.filter(~F.col("first_ranking").eqNullSafe(F.col("last_ranking"))).select(
+        "asset_id", "start_date", "end_date", "first_cmh_id", "last_cmh_id",
+        "first_ranking", "last_ranking",
+    )

@@ -198,8 +198,8 @@ def case_runs(
     Dates of an asset stay in one case while they are at most ``max_gap + 1`` days
     apart, so ``max_gap=0`` gives runs of consecutive days. Output: asset_id,
     start_date, end_date, length_days, failing_days, is_open (ends on ``as_of``),
-    left_censored (starts on ``d0``), start_type (platform on the first day) and
-    cmh_id (largest clinic id among its rows).
+    left_censored (starts on ``d0``), start_type (platform on the first day), cmh_id
+    (largest clinic id among its rows) and the clinics of its first and last day.
     """
     t = as_of_date(as_of)
     d0 = _date_value(first_date, issues)
@@ -218,6 +218,8 @@ def case_runs(
         F.count(F.lit(1)).alias("failing_days"),
         F.min_by("day_type", "date").alias("start_type"),
         F.max("day_cmh").alias("cmh_id"),
+        F.min_by("day_cmh", "date").alias("first_cmh_id"),
+        F.max_by("day_cmh", "date").alias("last_cmh_id"),
     )
     return runs.select(
         "asset_id",
@@ -229,4 +231,6 @@ def case_runs(
         F.coalesce(F.col("start_date") == d0, F.lit(False)).alias("left_censored"),
         "start_type",
         "cmh_id",
+        "first_cmh_id",
+        "last_cmh_id",
     )

@@ -255,3 +255,28 @@ def clinic_ticket_load(support_cases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.count(F.when(~F.col("status").eqNullSafe(F.lit("Closed")), 1)).alias("unresolved"),
     )
+
+
+def ticket_latency_by_rank(
+    matches: DataFrame, support_cases: DataFrame, accounts: DataFrame, split: int = 5
+) -> DataFrame:
+    """Days from outage start to ticket completion per clinic rank band of the ticket.
+
+    The ticket's clinic comes from its case; the band is ``1-5`` below ``split``,
+    ``6-10`` otherwise and ``none`` without a rank.
+    """
+    clinic = support_cases.select("case_number", "cmh_id")
+    ranks = accounts.groupBy("cmh_id").agg(F.max("ranking").alias("ranking"))
+    rows = matches.join(clinic, "case_number", "left").join(ranks, "cmh_id", "left")
+    band = (
+        F.when(F.col("ranking").isNull(), "none")
+        .when(F.col("ranking") < split, "1-5")
+        .otherwise("6-10")
+    )
+    days = F.datediff("completed_date", "start_date")
+    return rows.select(band.alias("rank_band"), days.alias("days")).groupBy("rank_band").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.avg("days").cast("double").alias("mean_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
+        F.max("days").cast("int").alias("max_days"),
+    )

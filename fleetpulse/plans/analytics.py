@@ -272,3 +272,20 @@ def ticket_import_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def clinic_ticket_load(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.clinic_ticket_load(inputs(spark, root).table("support_cases"))
+
+
+def case_rank_migration(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Outage cases whose clinic rank changed between their first and last day."""
+    src = inputs(spark, root)
+    return episodes.case_rank_migration(_runs(src, as_of), src.table("clinic_accounts"))
+
+
+def ticket_latency_by_rank(
+    spark: SparkSession, root: str, as_of: DateLike | None = None
+) -> DataFrame:
+    """Days from outage start to ticket completion per clinic rank band."""
+    src = inputs(spark, root)
+    return reconcile.ticket_latency_by_rank(
+        ticket_outage_match(spark, root, as_of), src.table("support_cases"),
+        src.table("clinic_accounts"),
+    )

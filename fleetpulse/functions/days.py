@@ -74,7 +74,7 @@ def week_start(col: Column | str) -> Column:
 def rank_band(ranking: Column | str, split: int = 5, null_label: str | None = None) -> Column:
     """``1-5`` when ``ranking < split``, else ``6-10``; NULL rank gives ``null_label``.
 
-    With the default ``split=5`` rank 5 falls in ``6-10``, as in the original report.
+    With the default ``split=5`` rank 5 falls in ``6-10`` (the published banding).
     """
     r = F.col(ranking) if isinstance(ranking, str) else ranking
     band = F.when(r < split, F.lit("1-5")).otherwise(F.lit("6-10"))

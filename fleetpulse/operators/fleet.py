@@ -2,7 +2,7 @@
 
 The numerator (failing devices) uses the *current* inventory status and any product;
 the denominator (installed base) uses the *historical* status of each export and only
-waiting-room screens, so a rate can exceed 100, as in the original report.
+waiting-room screens, so a rate can exceed 100; this is the published definition.
 
 Distinct device counts are taken in two steps (one row per group and device with 0/1
 indicators, then sums), after collapsing repeated rows with map-side aggregation. The
@@ -145,7 +145,8 @@ def fleet_coverage(
 def disconnect_rate_by_band(coverage: DataFrame, split: int = 5) -> DataFrame:
     """Percentage of the installed base failing per day and rank band.
 
-    ``split=5`` puts rank 5 in the band labelled ``6-10``, as the original report does.
+    ``split=5`` puts rank 5 in the band labelled ``6-10``, the published banding;
+    ``split=6`` gives bands that match their labels.
     The percentage is NULL when nothing failed and may exceed 100.
     """
     banded = coverage.withColumn("rank_grp", rank_band("ranking", split))

@@ -7,7 +7,8 @@ load time, then the remaining columns): a row is ``new_case`` when its date is n
 earliest date of the feed (``d0``, whose start is unknown) and the previous row is not
 the day before; it is ``closed_case`` when the next row is more than a day later, or
 when there is no next row and the date is not the as-of day ``T`` (tomorrow is
-unknown). Repeated asset-days therefore count as new cases, as in the original report.
+unknown). Repeated asset-days therefore count as new cases; the published reports
+have always counted them so, and the figures stay comparable over time.
 
 Scale: exact copies are collapsed first with an aggregate that combines map-side, so a
 hot group of copies never reaches one task whole. The per-asset window then runs over

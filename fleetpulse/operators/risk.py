@@ -7,9 +7,9 @@ of the run ending yesterday. The label is whether it fails on ``L``. The model i
 on the days before the as-of day and scores the as-of day, so nothing on or after it is
 used for training or features.
 
-Every asset-day contributes to the few scoring days within 60 days after it, so the
-feature table grows linearly with the feed; training is Spark ML's distributed
-logistic regression.
+Features come from a bounded daily grid per recently failing asset and one window pass
+per asset, so the feature table grows linearly with the number of such assets;
+training is Spark ML's distributed logistic regression.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ FEATURES = (
 )
 
 
-def _failing_days(issues: DataFrame, before: dt.date) -> DataFrame:
+def _failing_days(issues: DataFrame, lo: dt.date, before: dt.date) -> DataFrame:
     return (
-        issues.filter(F.col("date").isNotNull() & (F.col("date") < F.lit(before)))
-        .select("asset_id", "date")
+        issues.filter((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(before)))
+        .select("asset_id", F.col("date").alias("day"), F.lit(1).alias("failed"))
         .distinct()
     )
 
@@ -52,55 +52,62 @@ def risk_features(
     """Features and labels per (asset, scoring day) for the as-of day and the days before.
 
     Scoring days run from ``as_of - training_days`` to ``as_of``; rows on or after the
-    as-of day are never read, and the as-of day's label is left NULL.
+    as-of day are never read, and the as-of day's label is left NULL. Each asset that
+    failed in the period gets one row per calendar day of the period (a bounded grid:
+    ``training_days + lookback + 1`` days), and every feature is a window over the
+    days before the scoring day, in one pass per asset after one shuffle by asset.
     """
     t = as_date(as_of)
     first = t - dt.timedelta(days=training_days)
-    days = _failing_days(issues, t)
-    # Each failing day counts towards the scoring days in (date, date + lookback].
-    lo = F.greatest(F.date_add("date", 1), F.lit(first))
-    hi = F.least(F.date_add("date", lookback), F.lit(t))
-    spread = days.filter(lo <= hi).select(
-        "asset_id", "date", F.explode(F.sequence(lo, hi)).alias("score_day")
+    start = first - dt.timedelta(days=lookback)
+    failing = _failing_days(issues, start, t)
+    grid = (
+        failing.select("asset_id")
+        .distinct()
+        .select(
+            "asset_id",
+            F.explode(F.sequence(F.lit(start), F.lit(t))).alias("day"),
+            F.lit(0).alias("failed"),
+        )
+    )
+    daily = (
+        grid.unionByName(failing)
+        .repartition("asset_id")
+        .groupBy("asset_id", "day")
+        .agg(F.max("failed").alias("failed"))
     )
-    age = F.datediff("score_day", "date")
-    per_day = spread.groupBy("asset_id", "score_day").agg(
-        F.max(F.when(age == 1, 1).otherwise(0)).alias("failed_yesterday"),
-        F.count(F.when(age <= 3, 1)).alias("days_3"),
-        F.count(F.when(age <= 7, 1)).alias("days_7"),
-        F.count(F.when(age <= 30, 1)).alias("days_30"),
-        F.count(F.lit(1)).alias("days_60"),
-        F.min(age).alias("days_since_last"),
-        F.max("date").alias("_last"),
+    w = Window.partitionBy("asset_id").orderBy("day")
+
+    def failed_in(days_back: int):
+        return F.sum("failed").over(w.rowsBetween(-days_back, -1))
+
+    last_failure = F.max(F.when(F.col("failed") == 1, F.col("day"))).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Length of the run of consecutive failing days ending the day before the scoring day.
-    runs = _run_starts(days)
-    with_run = per_day.join(
-        runs.select("asset_id", F.col("date").alias("_last"), "run_start"), ["asset_id", "_last"], "left"
+    last_healthy = F.max(F.when(F.col("failed") == 0, F.col("day"))).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
     )
+    yesterday = F.coalesce(F.lag("failed").over(w), F.lit(0))
+    # Runs longer than the grid are counted from its first day.
     run_length = F.when(
-        F.col("failed_yesterday") == 1, F.datediff("_last", "run_start") + 1
+        yesterday == 1,
+        F.datediff("day", F.coalesce(last_healthy, F.lit(start - dt.timedelta(days=1)))) - 1,
     ).otherwise(0)
-    labels = days.select("asset_id", F.col("date").alias("score_day"), F.lit(1.0).alias("_hit"))
-    labelled = with_run.join(labels, ["asset_id", "score_day"], "left")
-    label = F.when(F.col("score_day") == F.lit(t), F.lit(None).cast("double")).otherwise(
-        F.coalesce("_hit", F.lit(0.0))
-    )
-    return labelled.select(
+    featured = daily.select(
         "asset_id",
-        "score_day",
-        *[F.col(c).cast("double").alias(c) for c in FEATURES if c != "run_length"],
+        F.col("day").alias("score_day"),
+        yesterday.cast("double").alias("failed_yesterday"),
+        failed_in(3).cast("double").alias("days_3"),
+        failed_in(7).cast("double").alias("days_7"),
+        failed_in(30).cast("double").alias("days_30"),
+        failed_in(lookback).cast("double").alias("days_60"),
+        F.datediff("day", last_failure).cast("double").alias("days_since_last"),
         run_length.cast("double").alias("run_length"),
-        label.alias("label"),
+        F.when(F.col("day") == F.lit(t), F.lit(None).cast("double"))
+        .otherwise(F.col("failed").cast("double"))
+        .alias("label"),
     )
-
-
-def _run_starts(days: DataFrame) -> DataFrame:
-    w = Window.partitionBy("asset_id").orderBy("date")
-    grp = F.date_sub("date", F.row_number().over(w))
-    keyed = days.withColumn("_grp", grp)
-    start = F.min("date").over(Window.partitionBy("asset_id", "_grp"))
-    return keyed.withColumn("run_start", start).select("asset_id", "date", "run_start")
+    return featured.filter((F.col("score_day") >= F.lit(first)) & (F.col("days_60") > 0))
 
 
 def next_day_failure_risk(issues: DataFrame, as_of: DateLike) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from golden import AS_OF, issue_rows, write_tables
+from golden import AS_OF, issue_rows
 from fleetpulse.operators import balances, lifecycle
 from fleetpulse.streaming import feeds
 from fleetpulse.streaming.flag_store import FlagStore, incremental_case_flags

@@ -93,3 +93,18 @@ def test_bounded_read_gives_the_same_flags(spark, history, since):
     assert sorted(map(tuple, full.filter(full.date >= lo).collect()), key=str) == sorted(
         map(tuple, bounded.collect()), key=str
     )
+
+
+@SETTINGS
+@given(history=histories)
+def test_next_row_balance_matches_rollforward_on_consecutive_days(spark, history):
+    classes = lifecycle.flag_classes(feed(spark, history), T)
+    summary = balances.daily_case_summary(classes)
+    dates = {(r.device_type, r.date) for r in summary.collect()}
+    roll = {
+        (r.device_type, r.date): r.net_cases
+        for r in balances.case_rollforward(balances.posted_rows(classes), T).collect()
+    }
+    for r in balances.case_balance_next_row(summary, T).collect():
+        if (r.device_type, r.date + dt.timedelta(days=1)) in dates:
+            assert r.net_cases == roll[(r.device_type, r.date)] - r.closed_cases

@@ -5,7 +5,8 @@ the denominator (installed base) uses the *historical* status of each export and
 waiting-room screens, so a rate can exceed 100; this is the published definition.
 
 Distinct device counts are taken in two steps (one row per group and device with 0/1
-indicators, then sums), after collapsing repeated rows with map-side aggregation. The
+indicators, then sums); the first step's partial aggregation collapses repeated rows
+map-side. The
 SKU tables have a fixed size and are broadcast; account and registry dimensions grow
 with the fleet and are left to the planner, which broadcasts them only under the
 broadcast threshold and otherwise shuffles, splitting the hot enterprise clinic with
@@ -48,13 +49,16 @@ def disconnected_by_rank(
 ) -> DataFrame:
     """Failing devices with the given current status per day and rank, by platform.
 
-    Rows are first reduced to distinct (date, device, clinic) with platform flags, which
-    combines repeated rows map-side with a hash aggregate; a second small aggregate per
-    (date, rank, device) then counts each device once per rank.
+    Each row is tagged with its platform and rank, and a per-(date, rank, device)
+    aggregate of idempotent maxima counts every device once; its partial aggregation
+    collapses repeated rows map-side, before the only large shuffle.
     """
-    rows = issues.groupBy("date", "ams_id", "cmh_id").agg(
-        _ind(F.col("device_type") == "AMP").alias("_amp"),
-        _ind(F.col("device_type") == "LMP").alias("_lmp"),
+    rows = issues.select(
+        "date",
+        "ams_id",
+        "cmh_id",
+        F.when(F.col("device_type") == "AMP", 1).otherwise(0).alias("_amp"),
+        F.when(F.col("device_type") == "LMP", 1).otherwise(0).alias("_lmp"),
     )
     kept = rows.join(installed_ids(assets, status), "ams_id", "left_semi")
     ranked = kept.join(account_ranks(accounts), "cmh_id", "left")
@@ -99,15 +103,13 @@ def installed_base_by_rank(
     case. Devices without a registry or SKU match count in ``total_wrs`` only; repeated
     rows and a day exported twice do not change the counts.
     """
-    rows = (
-        history.filter((F.col("product") == product) & (F.col("status") == status))
-        .select(
-            export_day("export_date").alias("date"),
-            "ams_id",
-            "cmh_id",
-            F.upper("asset_tag").alias("tag_key"),
-        )
-        .distinct()
+    # Repeated rows need no separate pass: the per-device maxima below are idempotent
+    # and their partial aggregation collapses repeats before the shuffle.
+    rows = history.filter((F.col("product") == product) & (F.col("status") == status)).select(
+        export_day("export_date").alias("date"),
+        "ams_id",
+        "cmh_id",
+        F.upper("asset_tag").alias("tag_key"),
     )
     ranks = account_ranks(accounts).filter(F.col("ranking").isNotNull())
     ranked = rows.join(ranks, "cmh_id", "inner")

@@ -142,3 +142,43 @@ def installed_base_changes(history: DataFrame, status: str = INSTALLED) -> DataF
         F.count(F.when(~F.col("_now") & F.col("_before"), 1)).alias("dropped"),
     )
     return out.filter((F.col("added") > 0) | (F.col("dropped") > 0))
+
+
+def early_failure_after_install(
+    history: DataFrame, issues: DataFrame, status: str = INSTALLED
+) -> DataFrame:
+    """How soon newly installed devices fail, per month of installation.
+
+    A device is newly installed when its first exported day has another status and a
+    later day has ``status``; its install day is that first installed day. Its first
+    failure is its earliest failing day on or after the install day. Per install
+    month: installs, how many failed within 7 and within 30 days (day 0 is the install
+    day), and the median days to the first failure among those that failed.
+    """
+    days = history.select("ams_id", export_day("export_date").alias("day"), "status")
+    per_device = days.groupBy("ams_id").agg(
+        F.min("day").alias("_first_day"),
+        F.min(F.when(F.col("status") == status, F.col("day"))).alias("install_day"),
+    )
+    installs = per_device.filter(F.col("install_day") > F.col("_first_day")).select(
+        "ams_id", "install_day"
+    )
+    failures = (
+        issues.filter(F.col("ams_id").isNotNull())
+        .select("ams_id", F.col("date").alias("failed_on"))
+        .join(installs, "ams_id")
+        .filter(F.col("failed_on") >= F.col("install_day"))
+        .groupBy("ams_id")
+        .agg(F.min("failed_on").alias("first_failure"))
+    )
+    joined = installs.join(failures, "ams_id", "left").withColumn(
+        "_days", F.datediff("first_failure", "install_day")
+    )
+    return joined.groupBy(F.trunc("install_day", "month").alias("install_month")).agg(
+        F.count(F.lit(1)).alias("installs"),
+        F.count(F.when(F.col("_days") <= 7, 1)).alias("failed_within_7d"),
+        F.count(F.when(F.col("_days") <= 30, 1)).alias("failed_within_30d"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _days)").cast("int").alias(
+            "median_days_to_failure"
+        ),
+    )

@@ -289,3 +289,9 @@ def ticket_latency_by_rank(
         ticket_outage_match(spark, root, as_of), src.table("support_cases"),
         src.table("clinic_accounts"),
     )
+
+
+def early_failure_after_install(spark: SparkSession, root: str) -> DataFrame:
+    """How soon newly installed devices fail, per month of installation."""
+    src = inputs(spark, root)
+    return inventory.early_failure_after_install(src.table("asset_history"), src.issues)

@@ -41,9 +41,12 @@ def case_device_audit(
     players = devices.filter(F.col("type").endswith(MEDIA_PLAYER_SUFFIX)).select(
         F.col("id").alias("device_id"), "client_id", "asset_id", "type", "clinic_table_id"
     )
-    if issues is not None:
-        players = players.join(issues.select("asset_id"), "asset_id", "left_semi")
     paired = at_clinic.join(players, at_clinic["_clinic_id"] == players["clinic_table_id"])
+    if issues is not None:
+        # Pairs at the chosen clinics are few; the feed side is reduced to distinct
+        # assets map-side before the semi join.
+        failing = issues.select("asset_id").distinct()
+        paired = paired.join(failing, "asset_id", "left_semi")
     out = paired.select(
         "asset_name", "completed_date", "case_cmh_id", "clinic_cmh_id",
         "device_id", "client_id", "asset_id", "type",

@@ -1,0 +1,57 @@
+WITH params AS (SELECT min(date) AS d0, max(date) AS t FROM screen_issue_daily),
+cal AS (
+    SELECT CAST(d AS DATE) AS date, dt AS device_type
+    FROM params p, generate_series(p.d0, p.t, INTERVAL 1 DAY) g(d), (VALUES ('AMP'), ('LMP')) v(dt)
+),
+counts AS (
+    SELECT device_type, date, count(DISTINCT asset_id) AS failing_assets, count(*) AS rows
+    FROM screen_issue_daily, params p
+    WHERE device_type IN ('AMP', 'LMP') AND date BETWEEN p.d0 AND p.t
+    GROUP BY device_type, date
+),
+backlog AS (
+    SELECT c.device_type, c.date, CAST(coalesce(n.failing_assets, 0) AS BIGINT) AS failing_assets,
+           CAST(coalesce(n.rows, 0) AS BIGINT) AS rows
+    FROM cal c LEFT JOIN counts n ON c.device_type = n.device_type AND c.date = n.date
+),
+recent AS (
+    SELECT b.device_type, CAST(b.date - p.t AS DOUBLE) AS x, dayofweek(b.date) AS dow,
+           CAST(b.failing_assets AS DOUBLE) AS y
+    FROM backlog b, params p
+    WHERE b.date BETWEEN p.t - 55 AND p.t
+),
+fit AS (
+    SELECT device_type, CAST(count(*) AS DOUBLE) AS n, sum(x) AS sx, sum(y) AS sy,
+           sum(x * x) AS sxx, sum(x * y) AS sxy
+    FROM recent GROUP BY device_type
+),
+line AS (
+    SELECT device_type, slope, (sy - slope * sx) / n AS intercept
+    FROM (
+        SELECT *, coalesce((n * sxy - sx * sy) / nullif(n * sxx - sx * sx, 0), 0.0) AS slope
+        FROM fit
+    )
+),
+resid AS (
+    SELECT r.device_type, r.dow, r.y - (l.intercept + l.slope * r.x) AS r
+    FROM recent r JOIN line l USING (device_type)
+),
+weekday AS (SELECT device_type, dow, avg(r) AS effect FROM resid GROUP BY device_type, dow),
+spread AS (
+    SELECT s.device_type, coalesce(stddev_pop(s.r - w.effect), 0.0) AS sd
+    FROM resid s JOIN weekday w USING (device_type, dow) GROUP BY s.device_type
+),
+ahead AS (
+    SELECT l.device_type, l.slope, l.intercept, CAST(p.t + CAST(h AS INTEGER) AS DATE) AS date, h
+    FROM line l, params p, range(1, 8) AS g(h)
+),
+scored AS (
+    SELECT a.device_type, a.date, CAST(a.h AS INTEGER) AS horizon_days,
+           greatest(0.0, a.intercept + a.slope * a.h + coalesce(w.effect, 0.0)) AS f, s.sd
+    FROM ahead a
+    LEFT JOIN weekday w ON w.device_type = a.device_type AND w.dow = dayofweek(a.date)
+    LEFT JOIN spread s ON s.device_type = a.device_type
+)
+SELECT device_type, date, horizon_days, f AS forecast_open_cases,
+       greatest(0.0, f - 2 * sd) AS lower, f + 2 * sd AS upper
+FROM scored

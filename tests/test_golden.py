@@ -271,3 +271,12 @@ def test_empty_feed(spark, tmp_path):
     assert reports.current_snapshot(spark, root, as_of=T).count() == 0
     cov = reports.fleet_coverage(spark, root).collect()
     assert cov and all(r.total_disconnectd is None for r in cov)
+
+
+def test_band_split_is_a_parameter(spark, root):
+    default = {(r.date.day, r.rank_grp): r.total_wrs for r in reports.disconnect_rate_by_band(spark, root).collect()}
+    labelled = {(r.date.day, r.rank_grp): r.total_wrs
+                for r in reports.disconnect_rate_by_band(spark, root, split=6).collect()}
+    # Rank 5 (two screens each day) moves from the 6-10 band to the 1-5 band.
+    assert default[(10, "1-5")] == 2 and labelled[(10, "1-5")] == 4
+    assert default[(10, "6-10")] == 3 and labelled[(10, "6-10")] == 1

@@ -123,23 +123,28 @@ def clinic_daily_summary(
 
 
 def duplicate_asset_days(spark: SparkSession, root: str) -> DataFrame:
+    """Asset-days delivered more than once, with their loads and exact repeats."""
     return quality.duplicate_asset_days(inputs(spark, root).issues)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per day that arrived after the next day's report would have run."""
     return quality.late_arrivals(inputs(spark, root).issues)
 
 
 def restated_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failing devices first reported per platform and day against the final count."""
     return quality.restated_daily_summary(inputs(spark, root).issues)
 
 
 def feed_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days missing from the failure feed or from the inventory exports."""
     src = inputs(spark, root)
     return quality.feed_gap_days(src.issues, src.table("asset_history"))
 
 
 def orphan_issue_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rows per day of unknown devices, devices not installed or unknown clinics."""
     src = inputs(spark, root)
     return quality.orphan_issue_rows(
         src.issues, src.table("asset_current"), src.table("clinic_accounts")
@@ -147,10 +152,12 @@ def orphan_issue_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_tag_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Registry tags that collide when letter case is ignored."""
     return quality.registry_tag_conflicts(inputs(spark, root).table("tag_registry"))
 
 
 def platform_sku_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Failing devices whose reported platform disagrees with their registered SKU type."""
     src = inputs(spark, root)
     return quality.platform_sku_mismatch(
         src.issues, src.table("asset_history"), src.table("tag_registry"),
@@ -159,6 +166,7 @@ def platform_sku_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asset_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Assets whose rows disagree on inventory id, platform or clinic over time."""
     return quality.asset_identity_conflicts(inputs(spark, root).issues)
 
 
@@ -166,28 +174,34 @@ def asset_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asset_history_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily inventory snapshots compressed into validity intervals per device."""
     return inventory.asset_history_intervals(inputs(spark, root).table("asset_history"))
 
 
 def asset_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that moved between clinics, with the day of each move."""
     return inventory.asset_moves(inputs(spark, root).table("asset_history"))
 
 
 def latest_asset_state(spark: SparkSession, root: str) -> DataFrame:
+    """The latest exported inventory record of every device."""
     return inventory.latest_asset_state(inputs(spark, root).table("asset_history"))
 
 
 def status_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Devices whose current status differs from their latest exported status."""
     src = inputs(spark, root)
     latest = inventory.latest_asset_state(src.table("asset_history"))
     return inventory.status_drift(src.table("asset_current"), latest)
 
 
 def installed_base_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Installed devices and their clinics per day and product."""
     return inventory.installed_base_daily(inputs(spark, root).table("asset_history"))
 
 
 def installed_base_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Devices entering and leaving the installed base per day and product."""
     return inventory.installed_base_changes(inputs(spark, root).table("asset_history"))
 
 
@@ -195,6 +209,7 @@ def installed_base_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def availability_by_rank_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of installed device-days without a failure, per clinic rank and month."""
     src = inputs(spark, root)
     return rates.availability_by_rank_month(
         src.table("asset_history"), src.issues, src.table("clinic_accounts")
@@ -202,6 +217,7 @@ def availability_by_rank_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clinic_failure_rate(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Failure rate of each clinic's installed devices over the last thirty days."""
     src = inputs(spark, root)
     return rates.clinic_failure_rate(src.table("asset_history"), src.issues, src.as_of(as_of))
 
@@ -209,20 +225,24 @@ def clinic_failure_rate(spark: SparkSession, root: str, as_of: DateLike | None =
 def top_clinics_by_downtime(
     spark: SparkSession, root: str, as_of: DateLike | None = None, k: int = 20
 ) -> DataFrame:
+    """The clinics with the most failing device-days in the last thirty days."""
     src = inputs(spark, root)
     return rates.top_clinics_by_downtime(src.issues, src.as_of(as_of), k)
 
 
 def weekly_band_trend(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Failing device-days per week and rank band, with the change from the week before."""
     src = inputs(spark, root)
     return rates.weekly_band_trend(src.issues, src.table("clinic_accounts"), src.as_of(as_of))
 
 
 def failures_by_issue_code(spark: SparkSession, root: str) -> DataFrame:
+    """Failing devices, rows and mean hours offline per day and issue code."""
     return rates.failures_by_issue_code(inputs(spark, root).issues)
 
 
 def sku_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rate of installed device-days by SKU type and month."""
     src = inputs(spark, root)
     return rates.sku_failure_rate(
         src.table("asset_history"), src.issues, src.table("tag_registry"),
@@ -240,6 +260,7 @@ def _ticket_inputs(src: Inputs, as_of: DateLike | None):
 
 
 def ticket_outage_match(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Each imported closed ticket with the outage case of its device that it closed."""
     src = inputs(spark, root)
     return reconcile.ticket_outage_match(*_ticket_inputs(src, as_of))
 
@@ -247,23 +268,27 @@ def ticket_outage_match(spark: SparkSession, root: str, as_of: DateLike | None =
 def tickets_without_outage(
     spark: SparkSession, root: str, as_of: DateLike | None = None
 ) -> DataFrame:
+    """Closed tickets with no matching outage of the tagged device, and why."""
     src = inputs(spark, root)
     return reconcile.tickets_without_outage(*_ticket_inputs(src, as_of))
 
 
 def time_to_ticket_close(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Days from outage start to ticket completion, per month of completion."""
     return reconcile.time_to_ticket_close(ticket_outage_match(spark, root, as_of))
 
 
 def outages_without_ticket(
     spark: SparkSession, root: str, as_of: DateLike | None = None
 ) -> DataFrame:
+    """Recent multi-day outages at clinics that opened no ticket around them."""
     src = inputs(spark, root)
     t = src.as_of(as_of)
     return reconcile.outages_without_ticket(_runs(src, t), src.table("support_cases"), t)
 
 
 def ticket_import_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Case numbers imported more than once or unknown to the ticket system."""
     src = inputs(spark, root)
     return reconcile.ticket_import_duplicates(
         src.table("closed_ticket_import"), src.table("support_cases")
@@ -271,6 +296,7 @@ def ticket_import_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clinic_ticket_load(spark: SparkSession, root: str) -> DataFrame:
+    """Support tickets opened and still unresolved per clinic and week."""
     return reconcile.clinic_ticket_load(inputs(spark, root).table("support_cases"))
 
 

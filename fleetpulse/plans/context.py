@@ -63,4 +63,5 @@ class Inputs:
 
 
 def inputs(spark: SparkSession, root: str) -> Inputs:
+    """The tables under ``root``, read lazily with their declared schemas."""
     return Inputs(spark, root)

@@ -87,16 +87,19 @@ def case_rollforward_by_rank(
 
 
 def closing_counts(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Distinct carried-over and closed assets per device type and day."""
     _, _, classes = _flag_classes(spark, root, as_of)
     return balances.closing_counts(classes)
 
 
 def opening_counts(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Distinct carried-over and new assets per device type, dated a day earlier."""
     _, _, classes = _flag_classes(spark, root, as_of)
     return balances.opening_counts(classes)
 
 
 def report_dates(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Every date of the opening or closing counts."""
     _, _, classes = _flag_classes(spark, root, as_of)
     return balances.report_dates(balances.opening_counts(classes), balances.closing_counts(classes))
 

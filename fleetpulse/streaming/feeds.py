@@ -68,6 +68,7 @@ def stream_case_flags(
 def streaming_case_flags(
     spark: SparkSession, source: str, target: str, as_of: DateLike, **kwargs
 ) -> DataFrame:
+    """Case flags of every streamed row, revised as late rows arrive."""
     return stream_case_flags(spark, source, target, as_of, **kwargs).flags()
 
 

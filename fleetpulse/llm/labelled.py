@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,12 +27,16 @@ def labelled_sample(
         F.col(key).alias("_key"), F.col(label).alias("label")
     )
     counts = {row["label"]: row["n"] for row in slim.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    ranked = Window.partitionBy("label").orderBy(F.xxhash64("_key"), "_key")
-    chosen = slim.withColumn("_rank", F.row_number().over(ranked)).filter(F.col("_rank") <= per_class)
+    nearest = [
+        slim.filter(F.col("label") == F.lit(value)).orderBy(F.xxhash64("_key"), "_key").limit(per_class) for value in sorted(counts)
+    ]
+    if not nearest:
+        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}), counts
+    chosen = reduce(DataFrame.unionAll, nearest)
     rows = (
         documents.filter(F.col(text).isNotNull())
         .select(F.col(key).alias("_key"), F.col(text).alias("text"))
-        .join(F.broadcast(chosen.drop("_rank")), "_key")
+        .join(F.broadcast(chosen), "_key")
         .select("_key", "text", "label")
         .toArrow()
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import langid, quality, toxicity
+from fleetpulse.llm import decontamination, langid, packing, quality, tokens, toxicity
 from fleetpulse.llm.labelled import in_fold
 
 
@@ -41,3 +43,20 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = langid.train_language_model(documents.filter(~held_out))
     scored = langid.identify_language(documents, model, keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Place every document's tokens in sequences of 4096; one row for each piece."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokens.token_pieces(read_corpus(spark, root, "documents"), tokenizer_file, keep=["doc_id"])
+    return packing.pack_pieces(pieces)
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items word for word."""
+    found = decontamination.benchmark_matches(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"), ["doc_id"])
+    items, hit = decontamination.matched_items(F.col("matches")), decontamination.words_hit(F.col("matches"))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "matches",
+    )

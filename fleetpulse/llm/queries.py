@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, langid, packing, quality, tokens, toxicity
+from fleetpulse.llm import decontamination, langid, packing, quality, substrings, tokens, toxicity
 from fleetpulse.llm.labelled import in_fold
 
 
@@ -60,3 +60,9 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "matches",
     )
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when strings of 200 bytes that occur elsewhere are removed."""
+    found = substrings.repeated_spans(read_corpus(spark, root, "documents").select("doc_id", "text"))
+    return substrings.removal_report(found, ["doc_id"])

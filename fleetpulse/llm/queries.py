@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, langid, packing, quality, substrings, tokens, toxicity
+from fleetpulse.llm import decontamination, jaccard, langid, packing, quality, substrings, tokens, toxicity
 from fleetpulse.llm.labelled import in_fold
 
 
@@ -66,3 +66,8 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses when strings of 200 bytes that occur elsewhere are removed."""
     found = substrings.repeated_spans(read_corpus(spark, root, "documents").select("doc_id", "text"))
     return substrings.removal_report(found, ["doc_id"])
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share three quarters of their 5-word shingles."""
+    return jaccard.similar_documents(read_corpus(spark, root, "documents"))

@@ -15,7 +15,8 @@ are one node throughout, so copies cost nothing however many there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from fleetpulse.operators.components import connected_components
 from fleetpulse.session import ensure_checkpoint_dir
 
 FEATURE_BITS = 48
-SETS_PER_TASK = 4_000
+SETS_PER_TASK = 1_500
 
 
 class Sets:
@@ -47,6 +48,9 @@ class Sets:
         self.node = mix(total[self.bounds[1:]] - total[self.bounds[:-1]] + self.sizes.astype(np.uint64)).view(np.int64) & ~1
 
 
+Signer = Callable[[Sets], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last size of each band; a partner's size is in the same band or the next to it."""
     first, last = [1], []
@@ -95,14 +99,15 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.concatenate(values), np.concatenate(found), least
 
 
-def _deal(width: int, percent: int, buckets: int):
+def _deal(width: int, sign: Signer, least_size: int, buckets: int):
     """For each slice of texts and bucket of signatures one row: nodes, signatures of each, and those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches, "_text"):
             sets = Sets(texts, width)
             _, once = np.unique(sets.node, return_index=True)
-            value, text, least = signatures(sets, percent)
+            once = once[sets.sizes[once] >= least_size]
+            value, text, least = sign(sets)
             keep = np.isin(text >> 1, once)
             value, text = value[keep], text[keep]
             bucket = (value >> np.uint64(32)) % np.uint64(buckets)
@@ -223,7 +228,7 @@ def _solve(width: int, percent: int):
                 cuts = np.concatenate(([0], cuts))
             done = 0
             for cut in cuts.tolist():  # several small groups are solved together
-                if sum(h.num_rows for h in held) + cut - done >= 1_000 or cut == cuts[-1] and sum(h.nbytes for h in held) > 8 << 20:
+                if sum(h.num_rows for h in held) + cut - done >= 500 or cut == cuts[-1] and sum(h.nbytes for h in held) > 4 << 20:
                     held.append(batch.slice(done, cut - done))
                     if sum(h.num_rows for h in held):
                         yield solved()
@@ -237,7 +242,8 @@ def _solve(width: int, percent: int):
 
 
 def similar_documents(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75, sets_per_task: int = SETS_PER_TASK
+    documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75, sets_per_task: int = SETS_PER_TASK,
+    sign: Signer | None = None, least_size: int = 1,
 ) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -245,13 +251,15 @@ def similar_documents(
     common to both; a component is named by its smallest key. Words are runs without ASCII white
     space, regardless of the case of ASCII letters. A text of fewer than ``width`` words is one
     n-gram; a null text or one without words has none and stays alone. Repeated rows are copies.
+    Sets of fewer than ``least_size`` n-grams stay alone too. Another way to ``sign`` the sets may
+    find fewer candidates; whatever it finds is compared exactly.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     source = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = source.select("_text").mapInArrow(
-        _deal(width, percent, buckets), "bucket int, nodes binary, least binary, counts binary, signatures binary"
+        _deal(width, sign or partial(signatures, percent=percent), least_size, buckets), "bucket int, nodes binary, least binary, counts binary, signatures binary"
     )
     shared = dealt.repartition(buckets, "bucket").mapInArrow(_meet, "signature bigint, side bigint, least bigint").checkpoint()
     able = shared.groupBy("side").agg(F.count("*").alias("n"), F.min("least").alias("least")).filter("n >= least").select("side")
@@ -261,7 +269,7 @@ def similar_documents(
 
     def describe(_: None, texts: Texts) -> list[pa.Array]:
         sets = Sets(texts, width)
-        return [pa.array(sets.sizes), pa.array(sets.node, mask=sets.sizes == 0)]
+        return [pa.array(sets.sizes), pa.array(sets.node, mask=sets.sizes < least_size)]
 
     described = add_text_columns(source, "_text", ["_key", F.col("_text").alias("_whole")], "n_shingles bigint, node bigint", describe)
     texts = described.filter("node is not null").join(groups, "node").groupBy("node", "component").agg(F.first("_whole").alias("_text"))

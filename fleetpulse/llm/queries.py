@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, jaccard, langid, packing, quality, substrings, tokens, toxicity
+from fleetpulse.llm import decontamination, jaccard, langid, neighbours, packing, paragraphs, quality, substrings, tokens, toxicity, warc
 from fleetpulse.llm.labelled import in_fold
+from fleetpulse.session import ensure_checkpoint_dir
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +73,22 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles."""
     return jaccard.similar_documents(read_corpus(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best partners by inner product for every fiftieth vector."""
+    return neighbours.nearest_neighbours(read_corpus(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, index the captures, and read every page back through the index."""
+    pages = read_corpus(spark, root, "pages")
+    folder = f"{ensure_checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    files = warc.write_index(warc.write_archives(pages, folder), folder)
+    found = warc.read_records(warc.find_captures(pages.select("url"), folder, files), folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs that nearly repeat another one, with the one that stays."""
+    return paragraphs.repeated_paragraphs(read_corpus(spark, root, "documents"))

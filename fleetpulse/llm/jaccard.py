@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -131,19 +133,23 @@ def _deal(width: int, sign: Signer, least_size: int, buckets: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The signatures that several nodes share, with those nodes (the last bit is the band's side)."""
-    buckets, nodes, leasts, values = [], [], [], []
-    for batch in batches:
-        for bucket, node, least, counts, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            value, counts = np.frombuffer(value, np.uint32), np.frombuffer(counts, np.uint32)
-            values.append(value)
-            nodes.append(np.repeat(np.frombuffer(node, np.int64), counts))
-            leasts.append(np.repeat(np.frombuffer(least, np.uint32), counts))
-            buckets.append(np.full(len(value), bucket, dtype=np.uint64))
-    if not values:
-        return
+    """The signatures that several nodes share, bucket by bucket."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for bucket, own in groupby(rows, key=itemgetter(0)):
+        yield from _meet_in_bucket(bucket, own)
+
+
+def _meet_in_bucket(bucket: int, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of signature and node; a node's last bit tells for which of its bands it signed."""
+    nodes, leasts, values = [], [], []
+    for _, node, least, counts, value in rows:
+        counts = np.frombuffer(counts, np.uint32)
+        values.append(np.frombuffer(value, np.uint32))
+        nodes.append(np.repeat(np.frombuffer(node, np.int64), counts))
+        leasts.append(np.repeat(np.frombuffer(least, np.uint32), counts))
     node, least = np.concatenate(nodes), np.concatenate(leasts)
-    key = np.concatenate(buckets) << np.uint64(32) | np.concatenate(values)
+    key = np.uint64(bucket << 32) | np.concatenate(values)
+    del nodes, leasts, values
     order = np.argsort(key)
     same = key[order][1:] == key[order][:-1]
     order = order[np.append(same, False) | np.concatenate(([False], same))]
@@ -261,7 +267,7 @@ def similar_documents(
     dealt = source.select("_text").mapInArrow(
         _deal(width, sign or partial(signatures, percent=percent), least_size, buckets), "bucket int, nodes binary, least binary, counts binary, signatures binary"
     )
-    shared = dealt.repartition(buckets, "bucket").mapInArrow(_meet, "signature bigint, side bigint, least bigint").checkpoint()
+    shared = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_meet, "signature bigint, side bigint, least bigint").checkpoint()
     able = shared.groupBy("side").agg(F.count("*").alias("n"), F.min("least").alias("least")).filter("n >= least").select("side")
     kept = shared.join(able, "side").select("signature", F.expr("side & ~1L").alias("dst"))
     candidates = kept.join(kept.groupBy("signature").agg(F.min("dst").alias("src")), "signature").select("src", "dst")

@@ -117,11 +117,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, pieces_per_task: int =
         moving = open_pieces.agg(F.count("*").alias("n"), F.count_distinct("sequence_id").alias("sequences")).first()
         if used <= bound or tasks == 1 or not moving["n"]:
             break
+        fewer = max(tasks // 2, math.ceil(moving["n"] / pieces_per_task))
+        if fewer >= tasks:
+            break  # the open pieces would not fit into fewer tasks
         full = placed.filter(F.col("_filled") == capacity)
-        turn, tasks = turn + 1, min(tasks - 1, math.ceil(moving["n"] / pieces_per_task))
+        turn, tasks = turn + 1, fewer
         again = _pack(open_pieces, tasks, capacity, turn).checkpoint()
-        if again.agg(F.count_distinct("sequence_id")).first()[0] >= moving["sequences"]:
-            break
+        if again.agg(F.count_distinct("sequence_id")).first()[0] > moving["sequences"]:
+            continue
         settled = full if settled is None else settled.unionByName(full)
         placed = again
     places = placed if settled is None else placed.unionByName(settled)

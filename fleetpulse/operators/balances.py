@@ -208,9 +208,13 @@ def opening_counts(flags: DataFrame) -> DataFrame:
     )
 
 
-def report_dates(opening: DataFrame, closing: DataFrame) -> DataFrame:
-    """Every date of the opening or closing counts; calendar gaps are not filled."""
-    return opening.select("date").union(closing.select("date")).distinct()
+def report_dates(issues: DataFrame) -> DataFrame:
+    """Every date of the opening or closing counts; calendar gaps are not filled.
+
+    Each failing row closes on its own day and opens on the day before.
+    """
+    days = F.array("date", F.date_sub("date", 1))
+    return issues.filter(F.col("date").isNotNull()).select(F.explode(days).alias("date")).distinct()
 
 
 def clinic_daily_summary(flags: DataFrame) -> DataFrame:

@@ -146,11 +146,14 @@ def time_between_failures(runs: DataFrame) -> DataFrame:
 def calendar(spark_df: DataFrame, start: DateLike | Column, end: DateLike | Column) -> DataFrame:
     """Every calendar day from ``start`` to ``end`` inclusive, as a one-column frame.
 
+    There are none if ``start`` is after ``end``.
     Its size is the number of days in the span, not the number of rows of any table.
     """
     lo = start if isinstance(start, Column) else F.lit(as_date(start))
     hi = end if isinstance(end, Column) else F.lit(as_date(end))
-    return spark_df.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("date"))
+    return spark_df.sparkSession.range(1).filter(lo <= hi).select(
+        F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("date")
+    )
 
 
 PLATFORMS = ("AMP", "LMP")

@@ -1,11 +1,7 @@
 """Device identity resolution: link the feed's asset id, the inventory id and the asset tag.
 
 The three identifiers are nodes of one graph; an issue row links its asset and inventory
-ids, an inventory row links its inventory id and tag. Connected components are found
-with min-label propagation: every node starts with its own name as label and repeatedly
-takes the smallest label among itself and its neighbours until no label changes. Each
-round is one join and one aggregate over the distinct edges; the lineage is cut with
-``checkpoint()`` every few rounds, into the session's checkpoint folder.
+ids, an inventory row links its inventory id and tag. Each connected component is a device.
 """
 
 from __future__ import annotations
@@ -13,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
+from fleetpulse.operators.components import connected_components
 
 
 def identity_edges(issues: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,42 +51,11 @@ def identity_edges(issues: DataFrame, history: DataFrame) -> tuple[DataFrame, Da
     return nodes, edges.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Label every node with the smallest node name of its component.
-
-    Rounds continue until no label changes (at most the graph's diameter); ``max_rounds``
-    only guards against a runaway loop and raises when it is reached unconverged.
-    """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().persist()
-    rounds = 0
-    while True:
-        rounds += 1
-        offered = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if rounds % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            return labels
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"labels still changing after {rounds} rounds")
-
-
 def identity_components(issues: DataFrame, history: DataFrame) -> DataFrame:
     """One row per identifier node with its component's smallest ams_id and size."""
     nodes, edges = identity_edges(issues, history)
-    labels = connected_components(nodes, edges)
+    linked = connected_components(edges).withColumnRenamed("component", "label")
+    labels = nodes.select("node").distinct().join(linked, "node", "left").withColumn("label", F.coalesce("label", "node"))
     kinds = nodes.groupBy("node").agg(F.first("kind").alias("kind"), F.max("ams_id").alias("ams_id"))
     labelled = kinds.join(labels, "node")
     per_component = labelled.groupBy("label").agg(

@@ -124,11 +124,8 @@ def installed_base_changes(history: DataFrame, status: str = INSTALLED) -> DataF
         F.col("day").alias("n_day"), F.col("product").alias("n_product"),
         F.col("ams_id").alias("n_ams"),
     )
-    same = (
-        (F.col("n_day") == F.col("b_day"))
-        & (F.col("n_ams") == F.col("b_ams"))
-        & F.col("n_product").eqNullSafe(F.col("b_product"))
-    )
+    # a device that stays installed but changes its product neither enters nor leaves
+    same = (F.col("n_day") == F.col("b_day")) & (F.col("n_ams") == F.col("b_ams"))
     both = now.join(before, same, "full_outer").select(
         F.coalesce("n_day", "b_day").alias("day"),
         F.when(F.col("n_ams").isNotNull(), F.col("n_product")).otherwise(F.col("b_product")).alias(

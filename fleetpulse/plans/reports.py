@@ -100,8 +100,7 @@ def opening_counts(spark: SparkSession, root: str, as_of: DateLike | None = None
 
 def report_dates(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Every date of the opening or closing counts."""
-    _, _, classes = _flag_classes(spark, root, as_of)
-    return balances.report_dates(balances.opening_counts(classes), balances.closing_counts(classes))
+    return balances.report_dates(inputs(spark, root).issues)
 
 
 def disconnected_by_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -7,15 +7,13 @@ inst AS (
 added AS (
     SELECT p.day, i.product, count(*) AS n FROM pairs p JOIN inst i ON i.day = p.day
     WHERE p.prev_day IS NOT NULL AND NOT EXISTS (
-        SELECT 1 FROM inst j WHERE j.day = p.prev_day AND j.ams_id = i.ams_id
-          AND j.product IS NOT DISTINCT FROM i.product)
+        SELECT 1 FROM inst j WHERE j.day = p.prev_day AND j.ams_id = i.ams_id)
     GROUP BY 1, 2
 ),
 dropped AS (
     SELECT p.day, j.product, count(*) AS n FROM pairs p JOIN inst j ON j.day = p.prev_day
     WHERE NOT EXISTS (
-        SELECT 1 FROM inst i WHERE i.day = p.day AND i.ams_id = j.ams_id
-          AND i.product IS NOT DISTINCT FROM j.product)
+        SELECT 1 FROM inst i WHERE i.day = p.day AND i.ams_id = j.ams_id)
     GROUP BY 1, 2
 )
 SELECT coalesce(a.day, d.day) AS day, coalesce(a.product, d.product) AS product,

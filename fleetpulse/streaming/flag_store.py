@@ -110,6 +110,8 @@ class FlagStore:
         affected = _around(dated, 1)
         if before is not None and d0 != before:
             affected |= _around({before, d0}, 1)
+        if any(d > self.as_of for d in dated):
+            affected.add(self.as_of)  # its cases can close now, however far ahead the new days are
         self._reflag(affected, d0, None in days, self.done_batches() | {key})
         self._mark(key, min(dated) if dated else None)
 

@@ -215,6 +215,20 @@ def similar_links(features: np.ndarray, sizes: np.ndarray, percent: int) -> list
     return links
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows of the same group and node as the row before: copies of a whole input row."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        group, node = (batch.column(name).to_numpy() for name in ("group", "node"))
+        new = np.ones(len(group), dtype=bool)
+        new[0] = (group[0], node[0]) != last
+        new[1:] = (group[1:] != group[:-1]) | (node[1:] != node[:-1])
+        last = group[-1], node[-1]
+        yield batch.filter(pa.array(new))
+
+
 def _solve(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -227,7 +241,7 @@ def _solve(width: int, percent: int):
             links = np.array(similar_links(features, sizes, percent), dtype=np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(node[links[:, 0]]), pa.array(node[links[:, 1]])], names=["src", "dst"])
 
-        for batch in batches:
+        for batch in _without_repeats(batches):
             group = batch.column("group").to_numpy()
             cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
             if held and batch.num_rows and held[-1].column("group")[-1].as_py() != group[0]:
@@ -277,23 +291,24 @@ def similar_documents(
         sets = Sets(texts, width)
         return [pa.array(sets.sizes), pa.array(sets.node, mask=sets.sizes < least_size)]
 
-    described = add_text_columns(source, "_text", ["_key", F.col("_text").alias("_whole")], "n_shingles bigint, node bigint", describe)
-    texts = described.filter("node is not null").join(groups, "node").groupBy("node", "component").agg(F.first("_whole").alias("_text"))
+    # two hashes of a whole row, 96 bits together, find its text again
+    row = [F.xxhash64("_key", "_text").alias("_row"), F.hash("_key", "_text").alias("_check")]
+    described = add_text_columns(source, "_text", ["_key", *row], "n_shingles bigint, node bigint", describe).checkpoint()
+    nodes = described.filter("node is not null").groupBy("node").agg(F.min("_key").alias("_least"), F.min(F.struct("_row", "_check")).alias("_one"))
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / sets_per_task).cast("int").alias("blocks"))
-    # the sets of a larger group meet in pairs of blocks
+    # only one text of each set travels; the sets of a larger group meet in pairs of blocks
+    chosen = groups.join(blocks, "component").join(nodes, "node").select("_one.*", "node", "component", "blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = texts.join(blocks, "component").withColumn("_own", own).withColumn("_other", other)
+    placed = source.select("_text", *row).join(chosen, ["_row", "_check"]).withColumn("_own", own).withColumn("_other", other)
     placed = placed.select("node", "_text", F.xxhash64("component", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("group"))
-    links = placed.repartition("group").sortWithinPartitions("group").mapInArrow(_solve(width, percent), "src bigint, dst bigint")
+    links = placed.repartition("group").sortWithinPartitions("group", "node").mapInArrow(_solve(width, percent), "src bigint, dst bigint")
     linked = connected_components(links)
 
-    slim = described.drop("_whole").checkpoint()
-    smallest = slim.filter("node is not null").groupBy("node").agg(F.min("_key").alias("_least"))
-    named = smallest.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = nodes.select("node", "_least").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("_least").alias("component_id"))
     names = named.join(least, "component").select("node", "component_id")
-    return slim.join(names, "node", "left").select(F.col("_key").alias(key), "n_shingles", F.coalesce("component_id", "_key").alias("component_id"))
+    return described.join(names, "node", "left").select(F.col("_key").alias(key), "n_shingles", F.coalesce("component_id", "_key").alias("component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -44,6 +44,16 @@ def test_jaccard_groups(spark, docs):
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 0, 9: 0, 10: 3}
 
 
+def test_jaccard_groups_with_repeated_rows_and_keys(spark):
+    near = TEXTS[0] + " more"
+    rows = [(1, TEXTS[0]), (1, TEXTS[0]), (1, PASSAGE), (2, near), (2, near), (3, PASSAGE + " end"), (None, near), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for sets_per_task in (1, 1500):
+        found = jaccard.similar_documents(documents, sets_per_task=sets_per_task).collect()
+        # key 1 names both groups, since it has a text in each
+        assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 1), (1, 1), (1, 1), (1, 1), (2, 1), (2, 1), (3, 1)]
+
+
 def test_paragraphs(spark, docs):
     found = {(r.doc_id, r.paragraph): r.removed for r in paragraphs.repeated_paragraphs(docs).collect()}
     assert found == {(4, 0): False, (5, 1): True, (6, 1): True, (0, 0): False, (8, 0): True, (9, 0): True}

@@ -157,13 +157,17 @@ def calendar(spark_df: DataFrame, start: DateLike | Column, end: DateLike | Colu
 
 
 PLATFORMS = ("AMP", "LMP")
+_NEVER = dt.date(9999, 1, 1)  # first day of a feed without rows
 
 
 def daily_backlog_calendar(
-    issues: DataFrame, first_date: DateLike, as_of: DateLike, platforms=PLATFORMS
+    issues: DataFrame, first_date: DateLike | None, as_of: DateLike, platforms=PLATFORMS
 ) -> DataFrame:
-    """Failing devices per platform for every calendar day, zero on days without failures."""
-    d0, t = as_date(first_date), as_date(as_of)
+    """Failing devices per platform for every calendar day, zero on days without failures.
+
+    ``first_date`` is None for an empty feed, which has no days.
+    """
+    d0, t = as_date(first_date or _NEVER), as_date(as_of)
     rows = issues.filter(
         F.col("device_type").isin(list(platforms)) & F.col("date").between(F.lit(d0), F.lit(t))
     )
@@ -185,10 +189,10 @@ def daily_backlog_calendar(
     )
 
 
-def rolling_failure_rate(backlog: DataFrame, first_date: DateLike, days: int = 7) -> DataFrame:
+def rolling_failure_rate(backlog: DataFrame, first_date: DateLike | None, days: int = 7) -> DataFrame:
     """Moving average of failing devices over the day and the ``days - 1`` before it."""
     w = Window.partitionBy("device_type").orderBy("date").rowsBetween(-(days - 1), 0)
-    start = as_date(first_date) + dt.timedelta(days=days - 1)
+    start = as_date(first_date or _NEVER) + dt.timedelta(days=days - 1)
     avg = F.avg(F.col("failing_assets").cast("double")).over(w)
     return backlog.select("device_type", "date", avg.alias("avg_failing_7d")).filter(
         F.col("date") >= F.lit(start)
@@ -196,12 +200,12 @@ def rolling_failure_rate(backlog: DataFrame, first_date: DateLike, days: int = 7
 
 
 def incident_days(
-    backlog: DataFrame, first_date: DateLike, baseline_days: int = 28, sigmas: float = 3.0
+    backlog: DataFrame, first_date: DateLike | None, baseline_days: int = 28, sigmas: float = 3.0
 ) -> DataFrame:
     """Days whose failing devices exceed the trailing mean by ``sigmas`` population SDs."""
     w = Window.partitionBy("device_type").orderBy("date").rowsBetween(-baseline_days, -1)
     x = F.col("failing_assets").cast("double")
-    start = as_date(first_date) + dt.timedelta(days=baseline_days)
+    start = as_date(first_date or _NEVER) + dt.timedelta(days=baseline_days)
     scored = backlog.select(
         "device_type",
         "date",

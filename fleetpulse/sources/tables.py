@@ -2,11 +2,14 @@
 
 Every job reads its inputs through :func:`read_table`, which applies the declared
 schema instead of inferring one, so that column pruning and filter pushdown reach the
-Parquet scan and a renamed or retyped column cannot slip through unnoticed.
+Parquet scan. A column that a file lacks reads as NULL; loads of delivered files go through
+:func:`read_checked`, which refuses files with other columns.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -88,11 +91,19 @@ def check_schema(actual: StructType, declared: StructType, what: str = "input")
 def read_checked(spark: SparkSession, paths: list[str] | str, name: str) -> DataFrame:
     """Read files that must carry the declared schema of ``name`` exactly.
 
-    The file schema comes from the Parquet footers (no data is read); a mismatch raises
-    :class:`SchemaMismatch` before any row is loaded.
+    The schema is merged from the Parquet footers of all files (no data is read); a column
+    that any file adds, renames or retypes raises :class:`SchemaMismatch` before any row is
+    loaded.
     """
     if isinstance(paths, str):
         paths = [paths]
     declared = schema_of(name)
-    check_schema(spark.read.parquet(*paths).schema, declared, what=", ".join(paths))
+    what = ", ".join(paths)
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+        raise SchemaMismatch(f"{what}: files disagree on a column's type") from exc
+    check_schema(found, declared, what=what)
     return spark.read.schema(declared).parquet(*paths)

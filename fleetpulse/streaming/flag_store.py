@@ -14,7 +14,8 @@ date, and applying a batch:
    new ``d0`` are re-flagged too;
 3. replaces those date partitions of the flagged table (and, when asked, of the daily
    case summary, which depends only on each day's own flags);
-4. records the batch as done, with its earliest date, in a marker file.
+4. records the batch as done, with its earliest date and a digest of its rows, in a
+   marker file.
 
 After every batch the flagged table equals the case flags of all rows stored so far,
 and the work per batch is proportional to the days it touches, not to the history.
@@ -72,28 +73,30 @@ class FlagStore:
     def marks_path(self) -> str:
         return f"{self.target}/_batches"
 
-    def _done(self) -> dict[str, dt.date | None]:
-        out = {}
-        for name in done_keys(self.spark, self.marks_path):
-            key, _, first = name.partition(_SEP)
-            out[key] = as_date(first) if first else None
-        return out
+    def _marks(self) -> list[tuple[str, str, str]]:
+        """Key, first date and digest of every batch applied; a key can have several digests."""
+        names = done_keys(self.spark, self.marks_path)
+        return [tuple((name + 2 * _SEP).split(_SEP)[:3]) for name in names]
 
     def done_batches(self) -> set[str]:
-        return set(self._done())
+        return {key for key, _, _ in self._marks()}
+
+    def done_digests(self) -> set[tuple[str, str]]:
+        return {(key, digest) for key, _, digest in self._marks()}
 
     def first_date(self) -> dt.date | None:
-        dates = [d for d in self._done().values() if d is not None]
+        dates = [as_date(first) for _, first, _ in self._marks() if first]
         return min(dates) if dates else None
 
-    def _mark(self, key: str, first: dt.date | None) -> None:
+    def _mark(self, key: str, first: dt.date | None, digest: str) -> None:
         note = first.isoformat() if first is not None else ""
-        write_marker(self.spark, f"{self.marks_path}/{key}{_SEP}{note}")
+        write_marker(self.spark, f"{self.marks_path}/{key}{_SEP}{note}{_SEP}{digest}")
 
-    def apply(self, batch: DataFrame, key: str, days: set | None = None) -> None:
+    def apply(self, batch: DataFrame, key: str, days: set | None = None, digest: str = "") -> None:
         """Apply one delivery batch (idempotent for the same key and rows).
 
-        ``days`` are the batch's distinct dates when the caller knows them already.
+        ``days`` are the batch's distinct dates when the caller knows them already. A batch
+        that has grown since is applied again as a whole; ``digest`` tells its states apart.
         """
         key = safe_key(key)
         rows = batch.select(*FEED_COLUMNS)
@@ -101,7 +104,7 @@ class FlagStore:
             # The days a delivery covers: a handful, bounded by the calendar.
             days = {r[0] for r in rows.select("date").distinct().collect()}
         if not days:
-            self._mark(key, None)
+            self._mark(key, None, digest)
             return
         overwrite_partitions(rows.withColumn("batch", F.lit(key)), self.feed_path, ["date", "batch"])
         dated = {d for d in days if d is not None}
@@ -113,7 +116,7 @@ class FlagStore:
         if any(d > self.as_of for d in dated):
             affected.add(self.as_of)  # its cases can close now, however far ahead the new days are
         self._reflag(affected, d0, None in days, self.done_batches() | {key})
-        self._mark(key, min(dated) if dated else None)
+        self._mark(key, min(dated) if dated else None, digest)
 
     def _stored_rows(self, days: set[dt.date], undated: bool, include: set[str]) -> DataFrame:
         """Stored rows of the given days (and of days after the as-of day).
@@ -177,25 +180,37 @@ def incremental_case_flags(
 ) -> DataFrame:
     """Maintain a stored flagged table by applying the feed's deliveries in order.
 
-    A delivery is the set of rows loaded on one UTC day. The feed is first staged by
-    delivery in one pass, so each batch reads only its own rows. Deliveries already
-    applied are skipped, so a restarted run continues where it stopped.
+    A delivery is the set of rows loaded on one UTC day. Deliveries already applied with the
+    same rows are skipped, so a restarted run continues where it stopped, and one that got
+    further rows since is applied again. The others are first staged by delivery in one
+    pass, so each batch reads only its own rows.
     """
     store = FlagStore(spark, target, as_of)
     staged_path = f"{store.target}/_incoming"
-    keyed = feed.withColumn(
-        "delivery", F.coalesce(utc_day("loaded_at").cast("string"), F.lit("undated"))
+    keyed = feed.select(
+        *FEED_COLUMNS, F.coalesce(utc_day("loaded_at").cast("string"), F.lit("undated")).alias("delivery")
+    )
+    # Each delivery's key, the few dates it covers and a digest: metadata, not data.
+    plan = keyed.groupBy("delivery").agg(
+        F.collect_set("date").alias("days"),
+        F.max(F.col("date").isNull()).alias("undated"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*FEED_COLUMNS).cast("decimal(38,0)")).alias("hashes"),
     )
-    overwrite_partitions(keyed, staged_path, ["delivery"])
+    done = store.done_digests()
+    pending = []
+    for row in plan.collect():
+        digest = f"{row['n']}_{row['hashes']}"
+        if (safe_key(row["delivery"]), digest) not in done:
+            pending.append((row["delivery"], set(row["days"]) | ({None} if row["undated"] else set()), digest))
+    if not pending:
+        return store.flags()
+    waiting = keyed.filter(F.col("delivery").isin([key for key, _, _ in pending])) if done else keyed
+    overwrite_partitions(waiting, staged_path, ["delivery"])
     staged = spark.read.schema(schema_of("screen_issue_daily").add("delivery", "string")).parquet(
         staged_path
     )
-    # Each delivery's key and the few dates it covers: metadata, not data.
-    plan = staged.groupBy("delivery").agg(F.collect_set("date").alias("days")).collect()
-    done = store.done_batches()
-    for key, days in sorted((r["delivery"], set(r["days"])) for r in plan):
-        if safe_key(key) in done:
-            continue
+    for key, days, digest in sorted(pending, key=lambda p: p[0]):
         batch = staged.filter(F.col("delivery") == key).drop("delivery")
-        store.apply(batch, key, days)
+        store.apply(batch, key, days, digest)
     return store.flags()

@@ -26,7 +26,7 @@ def test_report_refresh_is_rerunnable_and_resumable(spark, root, scratch_dir, mo
     target = os.path.join(scratch_dir, "reports")
     names = list(pipelines.DAILY_REPORTS)
     # A stop part way: the fourth report's write fails after three have been stored.
-    real_write = pipelines.overwrite_partitions
+    real_write = pipelines.replace_folder
     calls = []
 
     def stop_on_fourth(*args, **kwargs):
@@ -35,7 +35,7 @@ def test_report_refresh_is_rerunnable_and_resumable(spark, root, scratch_dir, mo
             raise RuntimeError("stopped")
         return real_write(*args, **kwargs)
 
-    monkeypatch.setattr(pipelines, "overwrite_partitions", stop_on_fourth)
+    monkeypatch.setattr(pipelines, "replace_folder", stop_on_fourth)
     with pytest.raises(RuntimeError):
         pipelines.report_refresh(spark, root, as_of=AS_OF, target=target)
     monkeypatch.undo()

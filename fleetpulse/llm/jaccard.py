@@ -6,9 +6,10 @@ sets that are similar enough differ in so few n-grams that at least one partitio
 same, non-empty part of both: that part's hash is their common signature. The rare sets that
 lie in too few partitions to be sure of it share one more signature.
 
-The same count says how many signatures a set must share at least if it has a partner at all.
-Sets that share fewer are dropped, which removes those that only have a passage in common.
-Sets with a common signature are candidates. Their groups are solved exactly: from each set a
+The same count says how many signatures two similar sets share at least. Pairs that share fewer
+are no candidates, which keeps sets apart that only have a passage in common. Signatures of many
+sets are not expanded into pairs; they link their holders to one of them, and only where a set
+holds enough of them to have a partner by these alone. Groups of candidates are solved exactly: from each set a
 search visits all similar ones not yet reached, found through their rarest n-grams. Equal sets
 are one node throughout, so copies cost nothing however many there are.
 """
@@ -22,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.mapping import add_text_columns
@@ -32,6 +33,7 @@ from fleetpulse.session import ensure_checkpoint_dir
 
 FEATURE_BITS = 48
 SETS_PER_TASK = 1_500
+RARE = 8  # signatures of up to so many sets are counted pair by pair
 
 
 class Sets:
@@ -133,14 +135,18 @@ def _deal(width: int, sign: Signer, least_size: int, buckets: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The signatures that several nodes share, bucket by bucket."""
+    """What nodes share, bucket by bucket: see ``_meet_in_bucket``."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
     for bucket, own in groupby(rows, key=itemgetter(0)):
         yield from _meet_in_bucket(bucket, own)
 
 
 def _meet_in_bucket(bucket: int, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    """Rows of signature and node; a node's last bit tells for which of its bands it signed."""
+    """Pairs of sides with the number of rare signatures they share, and the holders of frequent ones.
+
+    A side is a node whose last bit tells for which of its bands it signed. A pair has its second
+    side in ``other``; in a holder's row that is null, and ``number`` counts all holders.
+    """
     nodes, leasts, values = [], [], []
     for _, node, least, counts, value in rows:
         counts = np.frombuffer(counts, np.uint32)
@@ -154,14 +160,58 @@ def _meet_in_bucket(bucket: int, rows: Iterator[tuple]) -> Iterator[pa.RecordBat
     same = key[order][1:] == key[order][:-1]
     order = order[np.append(same, False) | np.concatenate(([False], same))]
     order = order[np.lexsort((node[order], key[order]))]  # few are left
-    key, node, least = key[order], node[order], least[order]
+    key, node, least = key[order], node[order], least[order].astype(np.int64)
     new = np.ones(len(key), dtype=bool)
     new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
     key, node, least = key[new], node[new], least[new]
-    same = key[1:] == key[:-1]
-    shared = np.append(same, False) | np.concatenate(([False], same)) if len(key) else new
-    table = pa.table([pa.array(x[shared].astype(np.int64)) for x in (key, node, least)], names=["signature", "side", "least"])
-    yield from table.to_batches(max_chunksize=50_000)
+    holders = np.diff(np.append(np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))), len(key))) if len(key) else np.zeros(0, np.int64)
+    holders = np.repeat(holders, holders)
+
+    often = holders > RARE
+    signature = key[often].astype(np.int64)
+    yield from _met(node[often], None, signature, holders[often], least[often])
+    key, node, least = key[~often], node[~often], least[~often]
+    first, second = [], []
+    for step in range(1, RARE):
+        pair = np.flatnonzero(key[step:] == key[:-step])
+        first.append(pair)
+        second.append(pair + step)
+    first, second = np.concatenate(first), np.concatenate(second)
+    order = np.lexsort((node[second], node[first]))
+    first, second = first[order], second[order]
+    new = np.ones(len(first), dtype=bool)
+    new[1:] = (node[first[1:]] != node[first[:-1]]) | (node[second[1:]] != node[second[:-1]])
+    number = np.diff(np.append(np.flatnonzero(new), len(first)))
+    first, second = first[new], second[new]
+    yield from _met(node[first], node[second], None, number, np.maximum(least[first], least[second]))
+
+
+def _met(side: np.ndarray, other: np.ndarray | None, signature: np.ndarray | None, number: np.ndarray, least: np.ndarray) -> list[pa.RecordBatch]:
+    columns = [pa.nulls(len(side), pa.int64()) if x is None else pa.array(x.astype(np.int64)) for x in (side, other, signature, number, least)]
+    return pa.table(columns, names=["side", "other", "signature", "number", "least"]).to_batches(max_chunksize=50_000)
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` that connect all nodes which share enough signatures to be similar.
+
+    ``least`` is the number that a similar pair shares at least. Pairs with a rare signature in
+    common are counted one by one; frequent signatures can only add as many as both sides hold.
+    All other pairs must share that many frequent ones, hence also one that remains after each
+    side has left out its ``least - 1`` most frequent. Its holders are linked to one of them.
+    """
+    holders = met.filter("other is null")
+    held = holders.groupBy("side").agg(F.count("*").alias("held"), F.max("least").alias("needed"))
+    pairs = met.filter("other is not null").groupBy("side", "other").agg(F.sum("number").alias("number"), F.max("least").alias("least"))
+    pairs = pairs.join(held.select("side", "held"), "side", "left").join(held.select(F.col("side").alias("other"), F.col("held").alias("others")), "other", "left")
+    near = pairs.filter("number + least(coalesce(held, 0), coalesce(others, 0)) >= least")
+
+    most_frequent = Window.partitionBy("side").orderBy(F.desc("number"), F.desc("signature"))
+    kept = (
+        holders.join(held.filter("held >= needed").select("side"), "side", "left_semi")
+        .withColumn("place", F.row_number().over(most_frequent)).filter("place >= least").select("signature", F.expr("side & ~1L").alias("dst"))
+    )
+    stars = kept.join(kept.groupBy("signature").agg(F.min("dst").alias("src")), "signature")
+    return near.select(F.expr("side & ~1L").alias("src"), F.expr("other & ~1L").alias("dst")).unionByName(stars.select("src", "dst"))
 
 
 def similar_links(features: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -281,11 +331,10 @@ def similar_documents(
     dealt = source.select("_text").mapInArrow(
         _deal(width, sign or partial(signatures, percent=percent), least_size, buckets), "bucket int, nodes binary, least binary, counts binary, signatures binary"
     )
-    shared = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_meet, "signature bigint, side bigint, least bigint").checkpoint()
-    able = shared.groupBy("side").agg(F.count("*").alias("n"), F.min("least").alias("least")).filter("n >= least").select("side")
-    kept = shared.join(able, "side").select("signature", F.expr("side & ~1L").alias("dst"))
-    candidates = kept.join(kept.groupBy("signature").agg(F.min("dst").alias("src")), "signature").select("src", "dst")
-    groups = connected_components(candidates).checkpoint()
+    met = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        _meet, "side bigint, other bigint, signature bigint, number bigint, least bigint"
+    ).checkpoint()
+    groups = connected_components(_candidates(met)).checkpoint()
 
     def describe(_: None, texts: Texts) -> list[pa.Array]:
         sets = Sets(texts, width)

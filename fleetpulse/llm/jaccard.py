@@ -361,6 +361,17 @@ def similar_documents(
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, with all their columns, less those similar to one with a smaller key."""
-    found = similar_documents(documents, key, text).filter(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(found, key, "left_anti")
+    """The documents, with all their columns, less all but one row of each group of similar ones.
+
+    The row with the smallest key stays, one without a key only if no other has one. Of a repeated
+    row one instance stays.
+    """
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    # two hashes of a whole row tell apart rows that share a key, or have none
+    marked = documents.withColumns({"_a": F.xxhash64(F.struct(*columns)), "_b": F.hash(F.struct(*columns))})
+    place = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), "_a", "_b")
+    found = similar_documents(marked.select(place.alias("_place"), F.col(text).alias("_text")), "_place", "_text")
+    other = (F.col("_place") != F.col("component_id")).alias("other")
+    extra = found.groupBy("_place._a", "_place._b", other).agg(F.count("*").alias("n")).filter("other or n > 1").checkpoint()
+    once = marked.join(extra.filter("not other"), ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
+    return marked.join(extra, ["_a", "_b"], "left_anti").unionByName(once).select(*columns)

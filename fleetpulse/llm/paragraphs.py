@@ -8,6 +8,7 @@ Jaccard similarity, and connected components of the links decide which one of ea
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.jaccard import Sets, similar_documents
 from fleetpulse.llm.textbytes import mix
 
+WIDEST = 100
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def tune_bands(similarity: float, recall: float = 0.999, unlike: float = 0.2, most_false: float = 0.4) -> tuple[int, int]:
     """The fewest bands, and rows in each, that find pairs at ``similarity`` with at least
@@ -42,22 +47,46 @@ def band_signatures(sets: Sets, bands: int, rows: int) -> tuple[np.ndarray, np.n
     return np.concatenate(values), np.tile(2 * texts, bands), np.ones(2 * len(sets.sizes), dtype=np.int64)
 
 
-def repeated_paragraphs(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, width: int = 5, least_shingles: int = 16
-) -> DataFrame:
+def apart(text: str | None) -> str | None:
+    """The text with one paragraph per line and white space between all words.
+
+    Lines that were cut at a fixed width are joined again: empty lines follow in their place, so
+    that a paragraph keeps the number of its first line. Such a text has no line of over
+    ``WIDEST`` characters, and at most breaks the next word had no room left. Characters of scripts
+    that don't part their words count as words.
+    """
+    if text is None:
+        return None
+    lines = text.split("\n")
+    widest = max(map(len, lines))
+    if len(lines) > 3 and widest <= WIDEST:
+        pairs = [(a, b.split(None, 1)) for a, b in zip(lines, lines[1:])]
+        cut = [bool(a.strip() and b) and len(a) + 1 + len(b[0]) > widest for a, b in pairs]
+        if sum(cut) >= 3 and 2 * sum(cut) >= sum(bool(a.strip() and b) for a, b in pairs):
+            joined, first = [""] * len(lines), 0
+            for last in range(len(lines)):
+                if last == len(cut) or not cut[last]:
+                    joined[first] = " ".join(lines[first : last + 1])
+                    first = last + 1
+            text = "\n".join(joined)
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+
+
+def repeated_paragraphs(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, width: int = 5) -> DataFrame:
     """All paragraphs that are similar to another: one row each.
 
-    Columns: the document's ``key``, ``paragraph`` (its line, from 0), ``n_shingles``, the first
-    paragraph of its group (``kept_in`` and ``kept_paragraph``, by key and line) and ``removed``,
-    true for all but that one. Paragraphs are lines; those of fewer than ``least_shingles``
-    word n-grams, as in null and empty texts, are left alone.
+    Columns: the document's ``key``, ``paragraph`` (its first line, from 0), ``n_shingles``, the
+    first paragraph of its group (``kept_in`` and ``kept_paragraph``, by key and line) and
+    ``removed``, true for all but that one. Paragraphs are lines, or several that were cut at a
+    fixed width (see ``apart``); one of fewer than ``width`` words is a single n-gram. Blank lines
+    and null texts have none.
     """
     place = F.struct(F.col(key).alias("key"), F.col("paragraph"))
-    lines = documents.select(key, F.posexplode(F.split(text, "\n")).alias("paragraph", "_line"))
-    # fewer bytes than words can't hold enough n-grams
-    lines = lines.filter(F.length("_line") >= 2 * least_shingles).select(place.alias("place"), "_line")
+    whole = F.udf(apart, "string", useArrow=True)(F.col(text))
+    lines = documents.select(key, whole.alias("_whole")).select(key, F.posexplode(F.split("_whole", "\n")).alias("paragraph", "_line"))
+    lines = lines.filter(F.trim("_line") != "").select(place.alias("place"), "_line")
     bands, rows = tune_bands(percent / 100)
-    found = similar_documents(lines, "place", "_line", width, percent, sign=partial(band_signatures, bands=bands, rows=rows), least_size=least_shingles)
+    found = similar_documents(lines, "place", "_line", width, percent, sign=partial(band_signatures, bands=bands, rows=rows))
     groups = found.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
     return found.join(groups, "component_id").select(
         F.col("place.key").alias(key), "place.paragraph", "n_shingles", F.col("component_id.key").alias("kept_in"),

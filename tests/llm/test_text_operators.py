@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -56,7 +57,18 @@ def test_jaccard_groups_with_repeated_rows_and_keys(spark):
 
 def test_paragraphs(spark, docs):
     found = {(r.doc_id, r.paragraph): r.removed for r in paragraphs.repeated_paragraphs(docs).collect()}
-    assert found == {(4, 0): False, (5, 1): True, (6, 1): True, (0, 0): False, (8, 0): True, (9, 0): True}
+    assert found == {(4, 0): False, (5, 1): True, (6, 1): True, (0, 0): False, (8, 0): True, (9, 0): True, (3, 0): False, (10, 0): True}
+
+
+def test_short_wrapped_and_unspaced_paragraphs(spark):
+    long, notice, chinese = prose(120), "All rights reserved", "".join(chr(0x4E00 + RANDOM.randrange(5000)) for _ in range(80))
+    texts = [
+        notice + "\n" + prose(50), prose(50) + "\n" + notice,
+        "\n".join(textwrap.wrap(long, 80)) + "\n\n" + prose(9), prose(9) + "\n\n" + "\n".join(textwrap.wrap(long, 61)),
+        chinese, chinese[:40] + "\u4e00" + chinese[41:],
+    ]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph): r.kept_in for r in found} == {(0, 0): 0, (1, 1): 0, (2, 0): 2, (3, 2): 2, (4, 0): 4, (5, 0): 4}
 
 
 def test_benchmark_matches(spark, docs):

@@ -45,6 +45,14 @@ def _failing_days(issues: DataFrame, lo: dt.date, before: dt.date) -> DataFrame:
     )
 
 
+def _run_before(issues: DataFrame, start: dt.date) -> DataFrame:
+    """How many days in a row, up to the one before ``start``, each asset had been failing."""
+    days = issues.filter(F.col("date") < F.lit(start)).select("asset_id", "date").distinct()
+    back = F.row_number().over(Window.partitionBy("asset_id").orderBy(F.desc("date")))
+    unbroken = days.withColumn("back", back).filter(F.datediff(F.lit(start), "date") == F.col("back"))
+    return unbroken.groupBy("asset_id").agg(F.max("back").alias("earlier"))
+
+
 def risk_features(
     issues: DataFrame, as_of: DateLike, training_days: int = TRAINING_DAYS,
     lookback: int = LOOKBACK_DAYS,
@@ -55,7 +63,8 @@ def risk_features(
     as-of day are never read, and the as-of day's label is left NULL. Each asset that
     failed in the period gets one row per calendar day of the period (a bounded grid:
     ``training_days + lookback + 1`` days), and every feature is a window over the
-    days before the scoring day, in one pass per asset after one shuffle by asset.
+    days before the scoring day, in one pass per asset after one shuffle by asset. Only the
+    length of a run looks further back, to the run's first day.
     """
     t = as_date(as_of)
     first = t - dt.timedelta(days=training_days)
@@ -75,6 +84,8 @@ def risk_features(
         .repartition("asset_id")
         .groupBy("asset_id", "day")
         .agg(F.max("failed").alias("failed"))
+        .join(_run_before(issues, start), "asset_id", "left")
+        .withColumn("earlier", F.coalesce("earlier", F.lit(0)))
     )
     w = Window.partitionBy("asset_id").orderBy("day")
 
@@ -88,10 +99,10 @@ def risk_features(
         w.rowsBetween(Window.unboundedPreceding, -1)
     )
     yesterday = F.coalesce(F.lag("failed").over(w), F.lit(0))
-    # Runs longer than the grid are counted from its first day.
+    # A run that already goes on when the grid starts is counted from its own first day.
     run_length = F.when(
         yesterday == 1,
-        F.datediff("day", F.coalesce(last_healthy, F.lit(start - dt.timedelta(days=1)))) - 1,
+        F.coalesce(F.datediff("day", last_healthy) - 1, F.datediff("day", F.lit(start)) + F.col("earlier")),
     ).otherwise(0)
     featured = daily.select(
         "asset_id",

@@ -24,6 +24,14 @@ def test_linear_trend_is_continued(spark):
         assert out[("AMP", h)].lower <= out[("AMP", h)].forecast_open_cases <= out[("AMP", h)].upper
 
 
+def test_older_history_counts(spark):
+    rows = [(name, T - dt.timedelta(days=k), 20 if k < 56 else old) for name, old in (("AMP", 20), ("LMP", 90)) for k in range(200)]
+    backlog = spark.createDataFrame(rows, "device_type string, date date, failing_assets bigint")
+    out = {(r.device_type, r.horizon_days): r.forecast_open_cases for r in forecast.backlog_forecast(backlog, T).collect()}
+    assert out[("AMP", 1)] == pytest.approx(20, abs=1e-6)
+    assert abs(out[("LMP", 1)] - 20) > 1
+
+
 def test_held_out_week(spark, data_root):
     issues = read_table(spark, os.path.join(data_root, "sf0.1"), "screen_issue_daily")
     d0 = dt.date(2024, 1, 1)

@@ -36,3 +36,11 @@ def test_auc_and_no_look_ahead(spark, data_root):
     merged = scored.merge(blind, on="asset_id")
     assert len(merged) == len(scored)
     assert np.allclose(merged.score_x, merged.score_y, atol=1e-6)
+
+
+def test_long_runs_are_counted_from_their_first_day(spark):
+    rows = [(name, T - dt.timedelta(days=k)) for name, n in (("a", 200), ("b", 95), ("c", 5)) for k in range(1, n + 1)]
+    rows += [("c", T - dt.timedelta(days=k)) for k in range(89, 120)]
+    table = risk.risk_features(spark.createDataFrame(rows, "asset_id string, date date"), T)
+    found = {r.asset_id: r.run_length for r in table.filter(F.col("score_day") == F.lit(T)).collect()}
+    assert found == {"a": 200, "b": 95, "c": 5}

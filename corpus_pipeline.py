@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place the documents' tokens in sequences of 4096; the tokenizer lies in TOKENIZER_DIR."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_pieces(tokens.token_pieces(docs, tokenizer_file, keep=["doc_id"]))
+    return packing.pack_pieces(tokens.token_pieces(docs, tokenizer_file, keep=["doc_id"], with_ids=True))
 
 
 STAGES = [

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, jaccard, langid, neighbours, packing, paragraphs, quality, substrings, tokens, toxicity, warc
+from fleetpulse.llm import decontamination, jaccard, langid, mixing, neighbours, packing, paragraphs, quality, substrings, tokens, toxicity, warc
 from fleetpulse.llm.labelled import in_fold
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -92,3 +92,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs that nearly repeat another one, with the one that stays."""
     return paragraphs.repeated_paragraphs(read_corpus(spark, root, "documents"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """A mix of all documents in which sources weigh 1, 2 and 3 in turn."""
+    documents = read_corpus(spark, root, "documents")
+    return mixing.mix_sources(documents, mixing.repeating_weights(documents))

@@ -22,11 +22,6 @@ def as_date(value: DateLike) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def day_diff(start: Column | str, end: Column | str) -> Column:
-    """Whole days from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.datediff(end, start)
-
-
 def hour_diff_days(start: Column | str, end: Column | str) -> Column:
     """Whole hours from ``start`` to ``end`` divided by 24, truncated toward zero."""
     s = F.col(start) if isinstance(start, str) else start
@@ -59,6 +54,7 @@ def month_label(col: Column | str) -> Column:
 
 
 def iso_date(col: Column | str) -> Column:
+    """The date as text, as in ``2020-10-08``."""
     return F.date_format(col, "yyyy-MM-dd")
 
 

@@ -49,35 +49,6 @@ def daily_case_summary(flags: DataFrame) -> DataFrame:
     )
 
 
-def daily_case_summary_parts(flags: DataFrame, keys: list[str]) -> DataFrame:
-    """The daily case summary per extra ``keys`` (such as an asset bucket).
-
-    When every asset falls in exactly one key, the parts add up to the summary.
-    """
-    w = _weight(flags)
-    per_asset = flags.groupBy(*keys, "device_type", "date", "asset_id").agg(
-        _flag(F.col("new_case") == 0).alias("_old"),
-        F.sum(F.col("new_case") * w).alias("_new"),
-        F.sum(F.col("closed_case") * w).alias("_closed"),
-    )
-    return per_asset.groupBy(*keys, "device_type", "date").agg(
-        F.count("asset_id").alias("open_cases"),
-        F.sum("_new").cast("bigint").alias("new_cases"),
-        _count_assets("_old").alias("previously_opened_cases"),
-        F.sum("_closed").cast("bigint").alias("closed_cases"),
-    )
-
-
-def combine_summary_parts(parts: DataFrame) -> DataFrame:
-    """Add up summary parts over their extra keys."""
-    return parts.groupBy("device_type", "date").agg(
-        *[
-            F.sum(c).cast("bigint").alias(c)
-            for c in ("open_cases", "new_cases", "previously_opened_cases", "closed_cases")
-        ]
-    )
-
-
 def case_balance_next_row(summary: DataFrame, as_of: DateLike) -> DataFrame:
     """Balance each day's closures against the next reported day of the same type.
 
@@ -98,7 +69,10 @@ def case_balance_next_row(summary: DataFrame, as_of: DateLike) -> DataFrame:
 
 
 def posted_rows(flags: DataFrame) -> DataFrame:
-    """Post every flagged row twice: its opening to the day before, its closing to its day."""
+    """Post every flagged row twice: its opening to the day before, its closing to its day.
+
+    ``flags`` may lack the inventory and clinic ids where a report doesn't need them.
+    """
     entries = F.array(
         F.struct(
             F.date_sub("date", 1).alias("date"),
@@ -111,8 +85,9 @@ def posted_rows(flags: DataFrame) -> DataFrame:
             F.col("closed_case").alias("closed_case"),
         ),
     )
-    return flags.select("ams_id", "asset_id", "cmh_id", "device_type", F.inline(entries)).select(
-        "ams_id", "asset_id", "cmh_id", "date", "device_type",
+    before, after = ([c for c in names if c in flags.columns] for names in (("ams_id", "asset_id", "cmh_id"), ("device_type",)))
+    return flags.select(*before, *after, F.inline(entries)).select(
+        *before, "date", *after,
         F.col("new_case").cast("int").alias("new_case"),
         F.col("closed_case").cast("int").alias("closed_case"),
     )

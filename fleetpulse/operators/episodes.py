@@ -58,6 +58,26 @@ def case_duration_stats(runs: DataFrame) -> DataFrame:
     )
 
 
+def outage_survival(runs: DataFrame) -> DataFrame:
+    """Chance that a case outlasts each length at which one closed, per platform (Kaplan-Meier).
+
+    A case that is still open counts among those at risk up to the length it has reached, and then
+    drops out: it neither closed there nor is it known to last longer. Cases that began before the
+    data are left out, since their length is unknown. The windows run over one row per platform
+    and length, which are as many as the feed has days.
+    """
+    known = runs.filter(~F.col("left_censored"))
+    lengths = known.groupBy(F.col("start_type").alias("device_type"), F.col("length_days").alias("days")).agg(
+        F.count("*").alias("cases"), F.count_if(~F.col("is_open")).alias("closed")
+    )
+    by_length = Window.partitionBy("device_type").orderBy("days")
+    from_here = by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = lengths.withColumn("at_risk", F.sum("cases").over(from_here))
+    lasting = 1 - F.col("closed") / F.col("at_risk")
+    survival = F.product(lasting).over(by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.withColumn("survival", survival).filter("closed > 0").select("device_type", "days", "at_risk", "closed", "survival")
+
+
 def clinic_ranking(accounts: DataFrame) -> DataFrame:
     """One ranking per clinic: the largest non-null ranking among its account rows."""
     return accounts.groupBy("cmh_id").agg(F.max("ranking").alias("ranking"))

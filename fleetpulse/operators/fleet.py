@@ -7,10 +7,9 @@ waiting-room screens, so a rate can exceed 100; this is the published definition
 Distinct device counts are taken in two steps (one row per group and device with 0/1
 indicators, then sums); the first step's partial aggregation collapses repeated rows
 map-side. The
-SKU tables have a fixed size and are broadcast; account and registry dimensions grow
-with the fleet and are left to the planner, which broadcasts them only under the
-broadcast threshold and otherwise shuffles, splitting the hot enterprise clinic with
-adaptive skew handling.
+SKU, account and registry dimensions are left to the planner, which broadcasts them only
+under the broadcast threshold and otherwise shuffles, splitting the hot enterprise clinic
+with adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -74,10 +73,8 @@ def disconnected_by_rank(
 
 def tag_platforms(registry: DataFrame, sku: DataFrame, sku_type: DataFrame) -> DataFrame:
     """Per upper-cased registry tag: whether it reaches a Linux or an Android SKU type."""
-    types = F.broadcast(
-        sku.select(F.col("id").alias("sku_id"), "sku_type_id").join(
-            sku_type.select(F.col("id").alias("sku_type_id"), F.col("name")), "sku_type_id", "left"
-        )
+    types = sku.select(F.col("id").alias("sku_id"), "sku_type_id").join(
+        sku_type.select(F.col("id").alias("sku_type_id"), F.col("name")), "sku_type_id", "left"
     )
     tagged = registry.select(
         F.upper("field_services_tag").alias("tag_key"), "sku_id"
@@ -192,11 +189,11 @@ def daily_rank_metrics(
     reported and only rows from the day before are read, which gives the same flags.
     """
     d0 = issues.agg(F.min("date")).scalar() if first_date is None else first_date
-    rows = issues
+    rows = issues.select("date", "asset_id", "ams_id", "cmh_id", "device_type", "loaded_at")
     if since is not None:
         rows = rows.filter(F.col("date") >= F.lit(as_date(since) - dt.timedelta(days=1)))
     kept = rows.join(installed_ids(assets, status), "ams_id", "inner")
-    ranked = kept.join(accounts.select("cmh_id", "ranking"), "cmh_id", "left")
+    ranked = kept.join(accounts.select("cmh_id", "ranking"), "cmh_id", "left").drop("cmh_id")
     flags = flag_classes(ranked, as_of, d0)
     if since is not None:
         flags = flags.filter(F.col("date") >= F.lit(as_date(since)))

@@ -122,11 +122,8 @@ def registry_tag_conflicts(registry: DataFrame) -> DataFrame:
 
 def sku_type_names(registry: DataFrame, sku: DataFrame, sku_type: DataFrame) -> DataFrame:
     """Distinct (tag_key, sku_type) reached from each upper-cased registry tag."""
-    types = F.broadcast(
-        sku.select(F.col("id").alias("sku_id"), "sku_type_id").join(
-            sku_type.select(F.col("id").alias("sku_type_id"), F.col("name").alias("sku_type")),
-            "sku_type_id",
-        )
+    types = sku.select(F.col("id").alias("sku_id"), "sku_type_id").join(
+        sku_type.select(F.col("id").alias("sku_type_id"), F.col("name").alias("sku_type")), "sku_type_id"
     )
     return (
         registry.select(F.upper("field_services_tag").alias("tag_key"), "sku_id")

@@ -9,6 +9,7 @@ meant for a handful of chosen clinics, whose filter is applied before the joins.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -56,6 +57,20 @@ def case_device_audit(
     )
 
 
+def header_of(columns: Sequence[str], wanted: str) -> str:
+    """The column of a hand-made import that is called ``wanted``, or ends so in words of its own.
+
+    Case and the signs between words don't matter: ``case: Case Number`` is a ``case_number``. A column
+    of exactly that name is preferred. None or several others are an error.
+    """
+    words = {c: "_".join(re.findall("[a-z0-9]+", c.lower())) for c in columns}
+    exact = [c for c in columns if words[c] == wanted]
+    found = exact or [c for c in columns if words[c].endswith("_" + wanted)]
+    if len(found) != 1:
+        raise ValueError(f"{len(found)} columns of the import look like {wanted!r}: {list(columns)}")
+    return found[0]
+
+
 def enrich_closed_cases(
     closed_import: DataFrame,
     cases: DataFrame,
@@ -67,21 +82,17 @@ def enrich_closed_cases(
 
     The tag must equal the ticket's asset name exactly, at the ticket's clinic, in any
     export; unmatched tickets are dropped. All import columns are kept under their own
-    names (``asset_col`` and ``case_col`` say which hold the tag and the case number).
+    names (``asset_col`` and ``case_col`` say which hold the tag and the case number); none may
+    be called like one of the three that are added.
     """
-    import_cols = closed_import.columns
-    ticket_cases = cases.select(F.col("case_number").alias("_case"), F.col("cmh_id").alias("cmh_id"))
-    tickets = closed_import.join(ticket_cases, closed_import[case_col] == ticket_cases["_case"])
-    tags = history.select(
-        F.col("cmh_id").alias("_tag_cmh"), "ams_id", "asset_tag"
-    ).distinct()
-    matched = tickets.join(
-        tags,
-        (tickets["cmh_id"] == tags["_tag_cmh"]) & (tickets[asset_col] == tags["asset_tag"]),
-    )
-    return matched.select(
-        *[tickets[c] for c in import_cols], tickets["cmh_id"], tags["ams_id"], tags["asset_tag"]
-    ).distinct()
+    added = ("cmh_id", "ams_id", "asset_tag")
+    if taken := [c for c in closed_import.columns if c.lower() in added]:
+        raise ValueError(f"the import has columns named like the added ones: {taken}")
+    tickets = closed_import.select(F.struct("*").alias("_row"), F.col(f"`{asset_col}`").alias("asset_tag"), F.col(f"`{case_col}`").alias("_case"))
+    tickets = tickets.join(cases.select(F.col("case_number").alias("_case"), "cmh_id"), "_case")
+    tags = history.join(tickets.select("cmh_id", "asset_tag").distinct(), ["cmh_id", "asset_tag"], "left_semi")
+    matched = tickets.join(tags.select("cmh_id", "asset_tag", "ams_id").distinct(), ["cmh_id", "asset_tag"])
+    return matched.select("_row.*", "cmh_id", "ams_id", "asset_tag").distinct()
 
 
 def recent_cases(

@@ -48,6 +48,11 @@ def case_duration_stats(spark: SparkSession, root: str, as_of: DateLike | None =
     return episodes.case_duration_stats(_runs(src, as_of))
 
 
+def outage_survival(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Chance that an outage lasts longer than a number of days, per platform; open cases count."""
+    return episodes.outage_survival(_runs(inputs(spark, root), as_of))
+
+
 def open_case_list(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Work list of cases still open on the report day."""
     src = inputs(spark, root)
@@ -115,7 +120,8 @@ def clinic_daily_summary(
 ) -> DataFrame:
     """Open, new and closed cases per clinic and day."""
     src = inputs(spark, root)
-    classes = lifecycle.flag_classes(src.issues, src.as_of(as_of), src.first_date)
+    rows = src.issues.select("date", "asset_id", "cmh_id", "loaded_at")
+    classes = lifecycle.flag_classes(rows, src.as_of(as_of), src.first_date)
     return balances.clinic_daily_summary(classes)
 
 

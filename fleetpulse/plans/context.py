@@ -4,6 +4,9 @@ The report day ``as_of`` is explicit so that a report can be reproduced. A job t
 it as an argument; otherwise it comes from the session setting ``fleetpulse.as_of``
 (``today`` means the current UTC date); otherwise it is the newest failing day in the
 feed, so that a rerun over the same snapshot gives the same report.
+
+The setting ``fleetpulse.feed`` names the folder of a stored feed that jobs read in place of the
+raw one, such as the repaired feed.
 """
 
 from __future__ import annotations
@@ -15,12 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.days import DateLike, as_date
-from fleetpulse.sources.tables import read_table
+from fleetpulse.sources.tables import column_names, read_table, schema_of
 
 AS_OF_KEY = "fleetpulse.as_of"
+FEED_KEY = "fleetpulse.feed"
 FEED = "screen_issue_daily"
 
 
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """A failure feed stored in a folder of its own, with the declared columns in their order."""
+    return spark.read.schema(schema_of(FEED)).parquet(folder).select(*column_names(FEED))
+
+
 @dataclass
 class Inputs:
     spark: SparkSession
@@ -30,7 +39,8 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            stored = self.spark.conf.get(FEED_KEY, None) if name == FEED else None
+            self._cache[name] = read_feed(self.spark, stored) if stored else read_table(self.spark, self.root, name)
         return self._cache[name]
 
     @property

@@ -17,22 +17,25 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.days import DateLike, as_date
 from fleetpulse.operators import balances, fleet, lifecycle, reconcile
 from fleetpulse.plans.context import inputs
-from fleetpulse.sources.publish import new_run_dir, publish_view, save_table
+from fleetpulse.sources.publish import new_run_name, publish_view, save_table
+from fleetpulse.sources.tables import table_path
 
 # A small sample of clinics for the closed-ticket QC listing.
 QC_CLINICS = (100000, 100001, 100002, 100003, 100004)
 
 
-def _flag_classes(spark: SparkSession, root: str, as_of: DateLike | None):
+def _flag_classes(spark: SparkSession, root: str, as_of: DateLike | None, *columns: str):
+    """The flagged feed with only the ``columns`` that a report needs, which keeps its shuffles narrow."""
     src = inputs(spark, root)
     t = src.as_of(as_of)
-    return src, t, lifecycle.flag_classes(src.issues, t, src.first_date)
+    rows = src.issues.select("date", "asset_id", *columns, "loaded_at")
+    return src, t, lifecycle.flag_classes(rows, t, src.first_date)
 
 
 def case_flags(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Every feed row with its new_case and closed_case flags."""
-    _, _, classes = _flag_classes(spark, root, as_of)
-    return lifecycle.expand_weight(classes)
+    src = inputs(spark, root)
+    return lifecycle.case_flags(src.issues, src.as_of(as_of), src.first_date)
 
 
 def case_flags_uncensored(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +45,7 @@ def case_flags_uncensored(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_case_summary(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Open, new, carried-over and closed cases per device type and day."""
-    _, _, classes = _flag_classes(spark, root, as_of)
+    _, _, classes = _flag_classes(spark, root, as_of, "device_type")
     return publish_view(balances.daily_case_summary(classes), "daily_case_summary")
 
 
@@ -50,20 +53,20 @@ def case_balance_next_row(
     spark: SparkSession, root: str, as_of: DateLike | None = None
 ) -> DataFrame:
     """Each day's closures against the next reported day's figures per device type."""
-    _, t, classes = _flag_classes(spark, root, as_of)
+    _, t, classes = _flag_classes(spark, root, as_of, "device_type")
     summary = balances.daily_case_summary(classes)
     return publish_view(balances.case_balance_next_row(summary, t), "case_balance_next_row")
 
 
 def case_ledger(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Every flagged row posted twice, as a set."""
-    _, _, classes = _flag_classes(spark, root, as_of)
+    _, _, classes = _flag_classes(spark, root, as_of, "ams_id", "cmh_id", "device_type")
     return balances.case_ledger(classes)
 
 
 def case_rollforward(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Starting balance + new - closed = net cases per device type and day."""
-    _, t, classes = _flag_classes(spark, root, as_of)
+    _, t, classes = _flag_classes(spark, root, as_of, "device_type")
     out = balances.case_rollforward(balances.posted_rows(classes), t)
     return publish_view(out, "case_rollforward")
 
@@ -77,7 +80,7 @@ def case_rollforward_by_rank(
     spark: SparkSession, root: str, as_of: DateLike | None = None
 ) -> DataFrame:
     """The daily roll-forward split by the clinic rank of each asset."""
-    src, t, classes = _flag_classes(spark, root, as_of)
+    src, t, classes = _flag_classes(spark, root, as_of, "device_type")
     # The map needs no flags: one map-side-combined aggregate over the feed.
     clinic_map = balances.asset_clinic_map(src.issues)
     out = balances.case_rollforward_by_rank(
@@ -88,13 +91,13 @@ def case_rollforward_by_rank(
 
 def closing_counts(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Distinct carried-over and closed assets per device type and day."""
-    _, _, classes = _flag_classes(spark, root, as_of)
+    _, _, classes = _flag_classes(spark, root, as_of, "device_type")
     return balances.closing_counts(classes)
 
 
 def opening_counts(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
     """Distinct carried-over and new assets per device type, dated a day earlier."""
-    _, _, classes = _flag_classes(spark, root, as_of)
+    _, _, classes = _flag_classes(spark, root, as_of, "device_type")
     return balances.opening_counts(classes)
 
 
@@ -236,17 +239,26 @@ def case_device_audit_failing(
     )
 
 
-def enrich_closed_cases(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def enrich_closed_cases(
+    spark: SparkSession, root: str, table: str | None = None, imported: DataFrame | None = None,
+    asset_col: str | None = None, case_col: str | None = None,
+) -> DataFrame:
     """Store the imported tickets with the clinic and inventory ids of the tagged device.
 
-    The result is written as a new table at ``target`` (by default a fresh folder under
-    the output root); an existing target is an error and nothing is written.
+    The result becomes the new catalog table ``table`` (by default one with a name of its own); if that
+    exists already, nothing is written and it is an error. ``imported`` may have any columns, by default
+    those of ``closed_ticket_import`` as it is stored; they are kept. The two that hold the tag and
+    the case number are recognised by their names unless they are given.
     """
     src = inputs(spark, root)
+    if imported is None:
+        imported = spark.read.parquet(table_path(root, "closed_ticket_import"))
     out = reconcile.enrich_closed_cases(
-        src.table("closed_ticket_import"), src.table("support_cases"), src.table("asset_history")
+        imported, src.table("support_cases"), src.table("asset_history"),
+        asset_col or reconcile.header_of(imported.columns, "asset_name"),
+        case_col or reconcile.header_of(imported.columns, "case_number"),
     )
-    return save_table(out, target or new_run_dir(spark, "enrich_closed_cases"))
+    return save_table(out, table or new_run_name("enriched_closed_cases"))
 
 
 def daily_report_set(
@@ -260,7 +272,8 @@ def daily_report_set(
     """
     src = inputs(spark, root)
     t = src.as_of(as_of)
-    classes = lifecycle.flag_classes(src.issues, t, src.first_date).persist()
+    needed = src.issues.select("date", "asset_id", "device_type", "loaded_at")
+    classes = lifecycle.flag_classes(needed, t, src.first_date).persist()
     coverage = _coverage(spark, root, fleet.DEFAULT_SINCE).persist()
     summary = balances.daily_case_summary(classes)
     posted = balances.posted_rows(classes)

@@ -71,9 +71,3 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     target = configured or fallback or f"{output_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
-
-
-def apply_report_conf(spark: SparkSession) -> None:
-    """Apply the report settings to an existing session (runtime-settable keys only)."""
-    for key, value in SESSION_CONF.items():
-        spark.conf.set(key, value)

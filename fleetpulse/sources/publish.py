@@ -1,18 +1,20 @@
 """Report views and stored tables.
 
 A report is published as a temporary view so that other reports and ad hoc SQL can
-read it by name; a result that must outlive the session is written as a Parquet table.
-Stored tables live under an output root taken from the session (``fleetpulse.output.dir``,
-else the SQL warehouse folder), so that on a cluster they land in shared storage.
+read it by name; a result that must outlive the session is saved as a table of the catalog.
+Jobs that store files of their own do so under an output root taken from the session
+(``fleetpulse.output.dir``, else the SQL warehouse folder), which must be shared storage on a
+cluster.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 OUTPUT_DIR_KEY = "fleetpulse.output.dir"
 
@@ -38,6 +40,12 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_run_name(job: str) -> str:
+    """A name for the results of one run of ``job`` that no other run has."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job}_{stamp}_{uuid.uuid4().hex[:8]}".lower()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the output root."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -74,20 +82,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def save_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` as a new Parquet table at ``target``; fail if it already exists.
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as the new catalog table ``name``; nothing is written if it already exists.
 
-    Nothing is written when the target exists. Column names are kept as they are,
-    spaces and colons included. Returns a DataFrame reading the stored table.
+    Column names are kept as they are, spaces and colons included. Any session that shares the
+    catalog can read the table by its name. Returns a DataFrame reading it.
     """
-    spark = df.sparkSession
-    if path_exists(spark, target):
-        raise FileExistsError(f"stored table already exists: {target}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = df.write.format("parquet").mode("errorifexists")
     try:
-        writer.parquet(target)
-    except AnalysisException as exc:  # raced with another writer
-        raise FileExistsError(f"stored table already exists: {target}") from exc
-    return spark.read.parquet(target)
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+    except AnalysisException as exc:
+        if "ALREADY_EXISTS" not in (exc.getCondition() or ""):
+            raise
+        raise FileExistsError(f"stored table already exists: {name}") from exc
+    return df.sparkSession.table(name)

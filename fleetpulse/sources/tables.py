@@ -8,8 +8,6 @@ Parquet scan. A column that a file lacks reads as NULL; loads of delivered files
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,9 +36,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Tables whose size does not grow with the fleet; they are always safe to broadcast.
-FIXED_SIZE_TABLES = frozenset({"sku_catalog", "sku_types"})
-
 
 class SchemaMismatch(ValueError):
     """Raised when stored data does not carry the declared schema."""
@@ -64,10 +59,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def _normalised(schema: StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
@@ -91,19 +82,12 @@ def check_schema(actual: StructType, declared: StructType, what: str = "input")
 def read_checked(spark: SparkSession, paths: list[str] | str, name: str) -> DataFrame:
     """Read files that must carry the declared schema of ``name`` exactly.
 
-    The schema is merged from the Parquet footers of all files (no data is read); a column
-    that any file adds, renames or retypes raises :class:`SchemaMismatch` before any row is
-    loaded.
+    Every file is checked by itself, from its Parquet footer (no data is read): a column that any
+    file lacks, adds, renames or retypes raises :class:`SchemaMismatch` before any row is loaded.
     """
-    if isinstance(paths, str):
-        paths = [paths]
+    paths = [paths] if isinstance(paths, str) else paths
     declared = schema_of(name)
-    what = ", ".join(paths)
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    except (PySparkException, Py4JJavaError) as exc:
-        if "CANNOT_MERGE" not in str(exc):
-            raise
-        raise SchemaMismatch(f"{what}: files disagree on a column's type") from exc
-    check_schema(found, declared, what=what)
-    return spark.read.schema(declared).parquet(*paths)
+    delivered = spark.read.schema(declared).parquet(*paths)
+    for file in sorted(delivered.inputFiles()):
+        check_schema(spark.read.parquet(file).schema, declared, what=file)
+    return delivered

@@ -1,8 +1,6 @@
 """Golden rows: the hand-built October fleet and its known outputs, and one change at a
 time to it with the result each change must have."""
 
-import os
-
 import pytest
 
 from golden import AS_OF, ASSETS, day, issue_rows, write_tables
@@ -24,12 +22,16 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+NEW = {("A2", 11), ("A3", 9), ("A4", 12), ("A5", 10), ("A6", 11)}
+CLOSED = {("A1", 10), ("A2", 8), ("A3", 11), ("A5", 11)}
+
+
 def test_case_flags(spark, root):
     flags = reports.case_flags(spark, root, as_of=T).collect()
     new = {(r.asset_id, r.date.day) for r in flags if r.new_case == 1}
     closed = {(r.asset_id, r.date.day) for r in flags if r.closed_case == 1}
-    assert new == {("A2", 11), ("A3", 9), ("A4", 12), ("A5", 10), ("A6", 11)}
-    assert closed == {("A1", 10), ("A2", 8), ("A3", 11), ("A5", 11)}
+    assert new == NEW
+    assert closed == CLOSED
     assert len(flags) == 14
 
 
@@ -76,7 +78,13 @@ def test_case_rollforward(spark, root):
 
 
 def test_case_ledger_and_report_dates(spark, root):
-    assert reports.case_ledger(spark, root, as_of=T).count() == 21
+    ledger = rows(reports.case_ledger(spark, root, as_of=T).na.fill("-"), "asset_id", "date", "new_case", "closed_case")
+    days = {a: [day(d) for d in failing] for a, *_, failing in ASSETS}
+    # each failing day stands on its own day and on the day before, where it may open a case
+    wanted = {(a, d, 0, int((a, d.day) in CLOSED)) for a, failing in days.items() for d in failing}
+    wanted |= {(a, day(d.day - 1), int((a, d.day) in NEW), 0) for a, failing in days.items() for d in failing}
+    assert ledger == sorted(wanted)
+    assert len(ledger) == 21
     dates = sorted(r.date.day for r in reports.report_dates(spark, root, as_of=T).collect())
     assert dates == [7, 8, 9, 10, 11, 12]
 
@@ -159,12 +167,12 @@ def test_case_device_audit(spark, root):
     assert sorted((r.asset_name, r.device_id) for r in failing) == [("T1", 1), ("T1", 2), ("t3", 3)]
 
 
-def test_enrich_closed_cases(spark, root, scratch_dir):
-    target = os.path.join(scratch_dir, "closed")
-    out = reports.enrich_closed_cases(spark, root, target=target)
+def test_enrich_closed_cases(spark, root):
+    out = reports.enrich_closed_cases(spark, root, table="golden_closed")
     assert [tuple(r) for r in out.collect()] == [("T1", day(10), "C1", 10, 1, "T1")]
     with pytest.raises(FileExistsError):
-        reports.enrich_closed_cases(spark, root, target=target)
+        reports.enrich_closed_cases(spark, root, table="golden_closed")
+    assert spark.newSession().table("golden_closed").count() == 1
 
 
 def test_recent_cases(spark, root):

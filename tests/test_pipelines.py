@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import AS_OF, write_tables
-from fleetpulse.operators import reconcile
-from fleetpulse.plans import pipelines
-from fleetpulse.sources.publish import save_table
+from fleetpulse.plans import pipelines, reports
 from fleetpulse.sources.tables import SchemaMismatch, read_table, schema_of
 
 
@@ -102,19 +100,49 @@ def test_merge_keeps_latest_completion(spark, root, scratch_dir):
                    ("C9", "T5"): dt.date(2020, 10, 11)}
 
 
-def test_enriched_tickets_keep_spaced_column_names(spark, root, scratch_dir):
+def test_imports_with_other_headers_are_kept(spark, root):
     raw = read_table(spark, root, "closed_ticket_import").select(
-        F.col("asset_name").alias("asset name"),
-        F.col("completed_date").alias("completed date"),
-        F.col("case_number").alias("case: case number"),
+        F.col("asset_name").alias("asset name"), F.col("completed_date").alias("completed date"),
+        F.col("case_number").alias("case: case number"), F.lit("made up").alias("note.of visit"),
     )
-    out = reconcile.enrich_closed_cases(
-        raw, read_table(spark, root, "support_cases"), read_table(spark, root, "asset_history"),
-        asset_col="asset name", case_col="case: case number",
-    )
-    target = os.path.join(scratch_dir, "closed_v2")
-    stored = save_table(out, target)
-    assert stored.columns == ["asset name", "completed date", "case: case number", "cmh_id", "ams_id", "asset_tag"]
-    assert stored.count() == 1
-    with pytest.raises(FileExistsError):
-        save_table(out, target)
+    stored = reports.enrich_closed_cases(spark, root, table="closed_v2", imported=raw)
+    assert stored.columns == ["asset name", "completed date", "case: case number", "note.of visit", "cmh_id", "ams_id", "asset_tag"]
+    assert [r["asset name"] for r in stored.collect()] == ["T1"]
+    assert spark.sql("SELECT `case: case number` FROM closed_v2").first()[0] == "C1"
+    with pytest.raises(ValueError, match="case_number"):
+        reports.enrich_closed_cases(spark, root, imported=raw.drop("case: case number"))
+    with pytest.raises(ValueError, match="asset_tag"):
+        reports.enrich_closed_cases(spark, root, imported=raw.withColumn("asset_tag", F.lit("")))
+
+
+def feed_row(asset, d, loaded, ams=None, cmh=None, kind=None, code=None, hours=None):
+    return (dt.date(2020, 10, d), asset, ams, cmh, kind, code, hours, dt.datetime(2020, 10, loaded))
+
+
+def test_cleaned_feed(spark, tmp_path):
+    issues = [
+        feed_row("A1", 10, 11, ams=1, kind="Lmp ", code="X", hours=3), feed_row("A1", 10, 12, kind="TV", hours=5),
+        feed_row("A1", 10, 12, code="Y"), feed_row("A1", 10, 12, code="Z"), feed_row("A1", 10, 12, code="Z"),
+        feed_row("a1", 10, 11, ams=77), feed_row("A2", 11, 12, ams=2, cmh=30), feed_row("A2", 11, 11, cmh=10),
+    ]
+    root = write_tables(spark, str(tmp_path / "raw"), issues=issues)
+    cleaned = pipelines.clean_issue_feed(spark, root, target=str(tmp_path / "clean"))
+    rows = sorted(tuple(r) for r in cleaned.collect())
+    assert rows == [  # the inventory of the 10th has device 1 at clinic 10
+        feed_row("A1", 10, 12, ams=1, cmh=10, kind="LMP", code="Z", hours=5),
+        feed_row("a1", 10, 11, ams=77),
+        feed_row("A2", 11, 12, ams=2, cmh=30),
+    ]
+    again = write_tables(spark, str(tmp_path / "again"), issues=rows)
+    assert sorted(tuple(r) for r in pipelines.clean_issue_feed(spark, again).collect()) == rows
+    spark.conf.set("fleetpulse.feed", str(tmp_path / "clean"))
+    try:
+        assert reports.case_flags(spark, root, as_of=AS_OF).count() == 3
+    finally:
+        spark.conf.unset("fleetpulse.feed")
+
+
+def test_cleaning_keeps_every_device_day(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    raw = read_table(spark, root, "screen_issue_daily").select("asset_id", "date").distinct()
+    assert same_rows(pipelines.clean_issue_feed(spark, root).select("asset_id", "date"), raw)

@@ -54,6 +54,8 @@ def test_recent_cases_push_platform_and_dates(spark, root):
 
 def test_scans_read_only_needed_columns(spark, root):
     text = plan_of(reports.daily_case_summary(spark, root))
-    assert "hours_offline" in text  # repeats compare whole rows, so every column is read
+    assert "ReadSchema: struct<date:date,asset_id:string,device_type:string,loaded_at:timestamp>" in text
+    text = plan_of(reports.current_snapshot(spark, root))
+    assert "hours_offline" not in text and "issue_code" not in text
     text = plan_of(reports.disconnected_by_rank(spark, root))
     assert "ReadSchema: struct<date:date,ams_id:bigint,cmh_id:bigint,device_type:string>" in text

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from fleetpulse.sources.publish import drop_view, publish_view, read_view, save_table
@@ -10,6 +11,7 @@ from fleetpulse.sources.tables import (
     SchemaMismatch,
     check_schema,
     column_names,
+    read_checked,
     read_table,
     schema_of,
 )
@@ -37,10 +39,20 @@ def test_declared_schemas(spark, data_root):
         check_schema(StructType.fromDDL("id INT, name STRING"), declared)
 
 
-def test_saved_table_refuses_to_overwrite(spark, scratch_dir):
-    target = os.path.join(scratch_dir, "stored")
+def test_saved_table_refuses_to_overwrite(spark):
     df = spark.createDataFrame([(1, "a")], "n int, `a b: c` string")
-    assert save_table(df, target).columns == ["n", "a b: c"]
+    assert save_table(df, "stored_once").columns == ["n", "a b: c"]
     with pytest.raises(FileExistsError):
-        save_table(df.union(df), target)
-    assert spark.read.parquet(target).count() == 1
+        save_table(df.union(df), "stored_once")
+    assert spark.newSession().table("stored_once").count() == 1
+    with pytest.raises(AnalysisException):  # any other fault is reported as it is
+        save_table(df, "no_such_database.stored")
+
+
+def test_every_delivered_file_is_checked(spark, scratch_dir):
+    feed = spark.createDataFrame([], schema_of("screen_issue_daily"))
+    feed.write.parquet(os.path.join(scratch_dir, "feed"))
+    assert read_checked(spark, os.path.join(scratch_dir, "feed"), "screen_issue_daily").count() == 0
+    feed.drop("issue_code").write.mode("append").parquet(os.path.join(scratch_dir, "feed"))
+    with pytest.raises(SchemaMismatch, match="missing column 'issue_code'"):
+        read_checked(spark, os.path.join(scratch_dir, "feed"), "screen_issue_daily")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.days import DateLike, as_date
@@ -55,3 +55,36 @@ def approx_top_clinics(
         F.approx_count_distinct(device_day, rsd).alias("approx_downtime_days")
     )
     return per_clinic.orderBy(F.col("approx_downtime_days").desc(), F.col("cmh_id").asc()).limit(k)
+
+
+SKETCH_BITS = 14  # a standard error of 0.8%, in at most 16 KB
+
+
+def failure_sketches(issues: DataFrame) -> DataFrame:
+    """One small summary of the failing devices per day and device type, to be merged over any days."""
+    return issues.groupBy("device_type", "date").agg(F.hll_sketch_agg("asset_id", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def failing_devices_between(sketches: DataFrame, first: DateLike, last: DateLike) -> DataFrame:
+    """About how many different devices failed from ``first`` to ``last``, per device type."""
+    days = sketches.filter(F.col("date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+    return days.groupBy("device_type").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("failing"))
+
+
+def failing_devices_trailing(sketches: DataFrame, periods: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """About how many different devices failed in the days up to each date, per device type.
+
+    Dates are those with any row; a device type is listed while it has a row in the longest period.
+    Only the summaries are read, one row per day and device type.
+    """
+    dates = sketches.select("date").distinct()
+    until = F.sequence("date", F.date_add("date", max(periods) - 1))
+    listed = sketches.select("device_type", F.explode(until).alias("date")).distinct().join(dates, "date", "left_semi")
+    listed = listed.withColumn("sketch", F.lit(None).cast("binary"))
+    each = sketches.select("device_type", "date", "sketch").unionByName(listed).groupBy("device_type", "date").agg(F.max("sketch").alias("sketch"))
+    by_day = Window.partitionBy("device_type").orderBy(F.unix_date("date"))
+    counts = [
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(1 - days, 0))), F.lit(0)).alias(f"failing_{days}d")
+        for days in periods
+    ]
+    return each.select("device_type", "date", *counts)

@@ -4,8 +4,8 @@ All windows of ``length`` bytes that are equal must meet in one shard. The small
 a window's k-grams depends on its content alone and stays the same over runs of neighbouring
 windows, so it names the shard of such a run (its *anchor*). Runs whose anchor occurs once
 can't repeat and are dropped by a count. The text under the others goes to their shards, where
-the suffixes are put in order (Larsson and Sadakane) to exactly ``length`` bytes: windows that
-share their rank are equal.
+the suffixes are put in order (Larsson and Sadakane) to ``length`` bytes. Kasai's common prefixes then
+tell which neighbours in that order start with equal windows.
 
 An anchor in very many places is spread over several shards. These are merged afterwards: each
 kind of window that a shard holds is looked up by bisection among those of the other shards.
@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.mapping import add_text_columns
-from fleetpulse.llm.suffixes import suffix_order
-from fleetpulse.llm.textbytes import Hasher, Texts, owners, spans
-from fleetpulse.session import ensure_checkpoint_dir
+from fleetpulse.llm.suffixes import common_prefixes, suffix_order
+from fleetpulse.llm.textbytes import Hasher, Texts, slices, spans
 
 GRAM = 32
 SHARD_BYTES = 1_500_000
@@ -107,12 +106,14 @@ def _repeats_in_shards(length: int, rows: pa.Table) -> pa.RecordBatch:
     codes = np.zeros(len(data), dtype=np.uint64)
     for step in range(5):
         codes = codes << np.uint64(8) | padded[step : step + len(data)]
-    _, rank = suffix_order(codes, 40, length, start_depth=5)
+    order, _ = suffix_order(codes, 40, length, start_depth=5)
+    window = np.empty(len(data), dtype=np.int64)  # equal windows have equal numbers
+    window[order] = np.cumsum(common_prefixes(data, order, starts, sizes, length) < length)
 
     windows = sizes - length + 1
     at, owner = spans(starts, windows), np.repeat(np.arange(len(sizes)), windows)
     # equal windows have one anchor, but two of its shards may be sorted together
-    key = _numbered(rank[at], shard[sample][owner]) if shard.any() else rank[at]
+    key = _numbered(window[at], shard[sample][owner]) if shard.any() else window[at]
     kind, counts = _kinds(key, copies[owner])
     repeated = counts[kind] > 1
     offset = at - starts[owner]
@@ -188,50 +189,86 @@ def _sort_shards(length: int):
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that are alone in their shard but occur in another, found by bisection."""
-    held = list(batches)
-    if not held:
-        return
-    rows = pa.Table.from_batches(held)
-    first, second = rows["half1"].to_numpy(), rows["half2"].to_numpy()
+    """Windows that are alone in their shard but occur in another, found by bisection.
+
+    Rows come in the order of ``half1``. Those without are spans that need no merging.
+    """
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if not rows.num_rows:
+            continue
+        first = rows["half1"].fill_null(0).to_numpy()
+        other = np.flatnonzero(first != first[-1])  # the last value may go on in the next batch
+        ready = int(other[-1]) + 1 if len(other) else 0
+        yield from _merged(rows.slice(0, ready))
+        held = rows.slice(ready)
+    if held is not None:
+        yield from _merged(held)
+
+
+def _merged(rows: pa.Table) -> list[pa.RecordBatch]:
+    if not rows.num_rows:
+        return []
+    first, second = (rows[name].fill_null(0).to_numpy() for name in ("half1", "half2"))
     both = first * np.int64(-7046029254386353131) ^ second
     places = np.sort(both)
     count = np.searchsorted(places, both, side="right") - np.searchsorted(places, both, side="left")
-    found = rows.filter(pa.array((count > 1) & rows["alone"].to_numpy(zero_copy_only=False)))
-    yield from found.select(["_a", "_b", "start", "end"]).to_batches()
+    alone = rows["alone"].fill_null(False).to_numpy()
+    found = rows.filter(pa.array(rows["half1"].is_null().to_numpy() | (count > 1) & alone))
+    return found.select(["_a", "_b", "start", "end"]).to_batches()
 
 
-def repeated_spans(documents: DataFrame, text: str = "text", length: int = 200, places_per_shard: int = PLACES_PER_SHARD) -> DataFrame:
-    """All columns of the documents with ``spans``: the byte ranges that repeats cover.
+PART = "struct<anchor:bigint,shard:int,shards:int,first:int,bytes:binary>"
 
-    A byte is covered if it lies in a string of ``length`` bytes that also starts anywhere
-    else, in the same document or another; overlaps count. ``spans`` may overlap and is null
-    for a document without repeats. Null and short texts have none. A repeated row is a copy
-    like any other, so both lose their text if it is long enough.
+
+def _cut_out(text: str, length: int):
+    """The bytes under the wanted runs of each row's text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_text = (
+            pa.RecordBatch.from_arrays([b["_a"], b["_b"], b["_runs"], b["_row"].flatten()[b["_row"].type.get_field_index(text)]], names=[*ROW, "_runs", "_text"])
+            for b in batches
+        )
+        for texts in slices(with_text, "_text"):
+            yield pa.RecordBatch.from_arrays([texts.rows["_a"], texts.rows["_b"], *_contexts(length, texts)], names=[*ROW, "_parts"])
+
+    return run
+
+
+def _with_covered(documents: DataFrame, text: str, length: int, places_per_shard: int) -> DataFrame:
+    """``_row``, the whole input row, and ``spans``: see ``repeated_spans``.
+
+    Texts are dealt out by row once; both joins below use the same exchange, so they must read the
+    same columns of ``own``.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    own = documents.select(F.struct("*").alias("_row"), F.col(text).alias("_text")).withColumns(
-        {"_a": F.xxhash64("_row"), "_b": F.hash("_row")}
-    )
+    own = documents.select(F.struct("*").alias("_row")).withColumns({"_a": F.xxhash64("_row"), "_b": F.hash("_row")})
     run = "struct<anchor:bigint,first:int,last:int,places:int>"
-    runs = add_text_columns(own, "_text", ROW, f"_runs array<{run}>", _anchored, length).select(*ROW, F.inline("_runs"))
+    runs = add_text_columns(own.withColumn("_text", F.col("_row").getField(text)), "_text", ROW, f"_runs array<{run}>", _anchored, length).select(*ROW, F.inline("_runs"))
     shared = runs.groupBy("anchor").agg(F.sum("places").alias("places")).filter("places > 1")
     shards = F.ceil(F.col("places") / places_per_shard).cast("int")
     wanted = (
         runs.drop("places").join(shared.select("anchor", shards.alias("shards")), "anchor")
         .withColumn("shard", F.pmod(F.col("_b"), F.col("shards")))
-        .groupBy(*ROW).agg(F.collect_list(F.struct("anchor", "shard", "shards", "first", "last")).alias("_runs"))
+        .groupBy(*ROW).agg(F.collect_set(F.struct("anchor", "shard", "shards", "first", "last")).alias("_runs"))  # once for repeated rows
     )
-    part = "struct<anchor:bigint,shard:int,shards:int,first:int,bytes:binary>"
-    contexts = add_text_columns(
-        own.select(*ROW, "_text").join(wanted, ROW), "_text", ROW, f"_parts array<{part}>", _contexts, length, beside={"_runs": "_runs"}
-    ).select(*ROW, F.inline("_parts"))
-    sharded = contexts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    found = sharded.mapInArrow(_sort_shards(length), FOUND).checkpoint()
-    merged = found.filter("half1 is not null").repartition("half1").mapInArrow(_merge_shards, "_a bigint, _b int, start bigint, end bigint")
-    covered = found.filter("half1 is null").select(*ROW, "start", "end").unionByName(merged)
+    contexts = own.join(wanted, ROW).mapInArrow(_cut_out(text, length), f"_a bigint, _b int, _parts array<{PART}>").select(*ROW, F.inline("_parts"))
+    found = contexts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(_sort_shards(length), FOUND)
+    met = found.repartition(F.coalesce("half1", F.xxhash64(*ROW))).sortWithinPartitions("half1")
+    covered = met.mapInArrow(_merge_shards, "_a bigint, _b int, start bigint, end bigint")
     covered = covered.groupBy(*ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return own.drop("_text").join(covered, ROW, "left").select("_row.*", "spans")
+    return own.join(covered, ROW, "left").select("_row", "spans")
+
+
+def repeated_spans(documents: DataFrame, text: str = "text", length: int = 200, places_per_shard: int = PLACES_PER_SHARD) -> DataFrame:
+    """All columns of the documents with ``spans``: the byte ranges that repeats cover.
+
+    A byte is covered if it lies in a string of ``length`` bytes that also starts anywhere
+    else, in the same document or another; overlaps count. ``spans`` may overlap and is null
+    for a document without repeats. Null and short texts have none. A repeated row is a copy
+    like any other, so both lose their text if it is long enough.
+    """
+    return _with_covered(documents, text, length, places_per_shard).select("_row.*", "spans")
 
 
 def _kept(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -283,9 +320,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200)
     Columns are as before. Where a removed string begins or ends within a character, the rest
     of that character goes too. Texts that were empty or null before stay as they are.
     """
-    found = repeated_spans(documents, text, length)
+    found = _with_covered(documents, text, length, PLACES_PER_SHARD).withColumn("_text", F.col("_row").getField(text))
     touched = found.withColumns(_with_spans(found))
-    columns = [F.col(f"`{c}`") for c in documents.columns]
-    cut = add_text_columns(touched, text, [*columns, F.col("spans").isNotNull().alias("_touched")], "_left string", _cut, beside={"_spans": "_spans"})
+    cut = add_text_columns(touched, "_text", ["_row", F.col("spans").isNotNull().alias("_touched")], "_left string", _cut, beside={"_spans": "_spans"})
     kept = cut.filter(~F.col("_touched") | (F.trim("_left") != ""))
-    return kept.withColumn(text, F.when(F.col("_touched"), F.col("_left")).otherwise(F.col(f"`{text}`"))).select(*columns)
+    left = F.when(F.col("_touched"), F.col("_left")).otherwise(F.col("_row").getField(text))
+    return kept.select(*(left.alias(c) if c == text else F.col("_row").getField(c).alias(c) for c in documents.columns))

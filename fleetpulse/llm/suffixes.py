@@ -6,6 +6,8 @@ import numpy as np
 
 from fleetpulse.llm.textbytes import ordered
 
+STRETCH = 512
+
 
 def suffix_order(codes: np.ndarray, code_bits: int, depth: int, start_depth: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Order all suffixes by their first ``depth`` symbols (Larsson and Sadakane).
@@ -43,6 +45,50 @@ def suffix_order(codes: np.ndarray, code_bits: int, depth: int, start_depth: int
     return order, rank
 
 
+def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+    """For each place of a suffix array how many symbols its suffix shares with the one before, up to ``most``.
+
+    Kasai's rule: going from one suffix to the next in the text, the shared length drops by one at most.
+    All texts (at ``starts``, of ``sizes``) are followed at once, long ones in stretches; in each step a
+    text compares one more symbol or moves on to its next suffix. ``order`` need only be sorted to ``most``
+    symbols: where suffixes are equal that far, the rule may fail for the next one, which then starts from
+    nothing.
+    """
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    shared = np.zeros(len(order), dtype=np.int64)
+    pieces = -(-sizes // STRETCH)
+    offset = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
+    at = np.repeat(starts, pieces) + offset
+    end = np.minimum(at + STRETCH, np.repeat(starts + sizes, pieces))
+    length, before = np.zeros(len(at), dtype=np.int64), order[place[at] - 1]
+    padded = np.concatenate((data, np.zeros(most + 1, dtype=data.dtype)))
+    while len(at):
+        first = place[at] == 0
+        further = np.maximum(at, before) + length
+        same = (padded[at + length] == padded[before + length]) & (length < most) & (further < len(data)) & ~first
+        length += same
+        done = np.flatnonzero(~same)
+        if not len(done):
+            continue
+        here, found = at[done], length[done]
+        shared[place[here]] = found
+        last = before[done]
+        here = here + 1
+        at[done] = here
+        inside = here < end[done]
+        done, here, found, last = done[inside], here[inside], found[inside], last[inside]
+        rank = place[here]
+        # the suffix after the former neighbour comes first, unless the two were only equal as far as sorted
+        ahead = (last + 1 < len(order)) & (place[np.minimum(last + 1, len(order) - 1)] < rank)
+        length[done] = np.where(ahead, np.maximum(found - 1, 0), 0)
+        before[done] = order[rank - 1]
+        if len(inside) != inside.sum():
+            left = at < end
+            at, end, length, before = at[left], end[left], length[left], before[left]
+    return shared
+
+
 def prefix_range(codes: np.ndarray, order: np.ndarray, wanted: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``wanted`` the range of ``order`` whose suffixes start with it.
 

@@ -8,7 +8,6 @@ Jaccard similarity, and connected components of the links decide which one of ea
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 import numpy as np
@@ -19,8 +18,27 @@ from fleetpulse.llm.jaccard import Sets, similar_documents
 from fleetpulse.llm.textbytes import mix
 
 WIDEST = 100
-#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
-UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, which are words of their own here.
+UNSPACED = "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])"
+
+#: The lines of each block of ``text`` between blank lines, joined where they were cut at a fixed width.
+#: A line was cut if the next word had no room left in the widest line of its block.
+PARAGRAPHS = rf"""
+flatten(transform(
+  transform(
+    transform(split(text, '\n\s*\n'), block -> split(block, '
+')),
+    lines -> named_struct('lines', lines, 'widest', array_max(transform(lines, line -> length(line))))),
+  block -> transform(array(named_struct('lines', block.lines, 'cut', transform(
+      slice(block.lines, 2, size(block.lines)),
+      (line, i) -> length(block.lines[i]) + 1 + length(substring_index(ltrim(line), ' ', 1)) > block.widest), 'widest', block.widest)),
+    wrapped -> if(
+      wrapped.widest <= {WIDEST} and size(filter(wrapped.cut, c -> c)) >= 2 and 2 * size(filter(wrapped.cut, c -> c)) >= size(wrapped.cut),
+      split(array_join(transform(wrapped.lines, (line, i) -> concat(line, if(coalesce(get(wrapped.cut, i), false), ' ', '
+'))), ''), '
+'),
+      wrapped.lines))[0]))
+"""
 
 
 def tune_bands(similarity: float, recall: float = 0.999, unlike: float = 0.2, most_false: float = 0.4) -> tuple[int, int]:
@@ -47,44 +65,26 @@ def band_signatures(sets: Sets, bands: int, rows: int) -> tuple[np.ndarray, np.n
     return np.concatenate(values), np.tile(2 * texts, bands), np.ones(2 * len(sets.sizes), dtype=np.int64)
 
 
-def apart(text: str | None) -> str | None:
-    """The text with one paragraph per line and white space between all words.
+def paragraphs_of(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``paragraph`` (numbered from 0) and ``line`` for every paragraph that isn't blank.
 
-    Lines that were cut at a fixed width are joined again: empty lines follow in their place, so
-    that a paragraph keeps the number of its first line. Such a text has no line of over
-    ``WIDEST`` characters, and at most breaks the next word had no room left. Characters of scripts
-    that don't part their words count as words.
+    All of it is column expressions, so that a task has no Python process besides the one that compares.
     """
-    if text is None:
-        return None
-    lines = text.split("\n")
-    widest = max(map(len, lines))
-    if len(lines) > 3 and widest <= WIDEST:
-        pairs = [(a, b.split(None, 1)) for a, b in zip(lines, lines[1:])]
-        cut = [bool(a.strip() and b) and len(a) + 1 + len(b[0]) > widest for a, b in pairs]
-        if sum(cut) >= 3 and 2 * sum(cut) >= sum(bool(a.strip() and b) for a, b in pairs):
-            joined, first = [""] * len(lines), 0
-            for last in range(len(lines)):
-                if last == len(cut) or not cut[last]:
-                    joined[first] = " ".join(lines[first : last + 1])
-                    first = last + 1
-            text = "\n".join(joined)
-    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+    spaced = F.when(F.octet_length(F.col(text)) == F.length(text), F.col(text)).otherwise(F.regexp_replace(F.col(text), F.lit(UNSPACED), F.lit(" $1 ")))
+    lines = documents.select(F.col(key).alias("key"), spaced.alias("text")).select("key", F.posexplode(F.expr(PARAGRAPHS)).alias("paragraph", "line"))
+    return lines.filter(F.trim("line") != "")
 
 
 def repeated_paragraphs(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, width: int = 5) -> DataFrame:
     """All paragraphs that are similar to another: one row each.
 
-    Columns: the document's ``key``, ``paragraph`` (its first line, from 0), ``n_shingles``, the
-    first paragraph of its group (``kept_in`` and ``kept_paragraph``, by key and line) and
+    Columns: the document's ``key``, ``paragraph`` (its number, from 0), ``n_shingles``, the
+    first paragraph of its group (``kept_in`` and ``kept_paragraph``, by key and number) and
     ``removed``, true for all but that one. Paragraphs are lines, or several that were cut at a
-    fixed width (see ``apart``); one of fewer than ``width`` words is a single n-gram. Blank lines
-    and null texts have none.
+    fixed width; one of fewer than ``width`` words is a single n-gram. Blank lines and null texts
+    have none. Repeated rows repeat their paragraphs.
     """
-    place = F.struct(F.col(key).alias("key"), F.col("paragraph"))
-    whole = F.udf(apart, "string", useArrow=True)(F.col(text))
-    lines = documents.select(key, whole.alias("_whole")).select(key, F.posexplode(F.split("_whole", "\n")).alias("paragraph", "_line"))
-    lines = lines.filter(F.trim("_line") != "").select(place.alias("place"), "_line")
+    lines = paragraphs_of(documents, key, text).select(F.struct("key", "paragraph").alias("place"), F.col("line").alias("_line"))
     bands, rows = tune_bands(percent / 100)
     found = similar_documents(lines, "place", "_line", width, percent, sign=partial(band_signatures, bands=bands, rows=rows))
     groups = found.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")

@@ -68,7 +68,7 @@ def test_short_wrapped_and_unspaced_paragraphs(spark):
         chinese, chinese[:40] + "\u4e00" + chinese[41:],
     ]
     found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.paragraph): r.kept_in for r in found} == {(0, 0): 0, (1, 1): 0, (2, 0): 2, (3, 2): 2, (4, 0): 4, (5, 0): 4}
+    assert {(r.doc_id, r.paragraph): r.kept_in for r in found} == {(0, 0): 0, (1, 1): 0, (2, 0): 2, (3, 1): 2, (4, 0): 4, (5, 0): 4}
 
 
 def test_benchmark_matches(spark, docs):

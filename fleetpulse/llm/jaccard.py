@@ -1,10 +1,10 @@
 """Exact Jaccard similarity join of documents by PartEnum signatures.
 
 Documents are sets of word n-grams. Sets of similar size fall into one band or two neighbouring
-ones. Within a band the n-grams are dealt to a fixed number of partitions by their hash. Two
-sets that are similar enough differ in so few n-grams that at least one partition holds the
-same, non-empty part of both: that part's hash is their common signature. The rare sets that
-lie in too few partitions to be sure of it share one more signature.
+ones. Within a band the n-grams are dealt to a fixed number of partitions by their hash, and each of
+these to three smaller ones. Every two of the three are a signature: the hash of what a set has in
+them. Two sets that are similar enough differ in so few n-grams that some signatures must be the same
+and not empty. The rare sets that lie in too few partitions to be sure of it share one more signature.
 
 The same count says how many signatures two similar sets share at least. Pairs that share fewer
 are no candidates, which keeps sets apart that only have a passage in common. Signatures of many
@@ -86,16 +86,22 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray, np.nda
         partner = np.minimum(most, sizes * 100 // percent)
         differ = (sizes + partner) * (100 - percent) // (100 + percent)
         widest = 2 * most * (100 - percent) // (100 + percent)
-        parts = np.where(widest == 0, 1, np.ceil(1.5 * widest).astype(np.int64) + 3)
+        parts = np.where(widest == 0, 1, np.ceil(0.75 * widest).astype(np.int64) + 1)
         offset = np.cumsum(parts) - parts
-        cell = offset[owner] + (sets.features % parts[owner].astype(np.uint64)).astype(np.int64)
-        content = np.zeros(int(parts.sum()), dtype=np.uint64)
+        total = 3 * int(parts.sum())
+        cell = 3 * offset[owner] + (sets.features % (3 * parts[owner]).astype(np.uint64)).astype(np.int64)
+        content = np.zeros(total, dtype=np.uint64)
         np.add.at(content, cell, mixed)
-        full = np.bincount(cell, minlength=len(content)) > 0
-        text = np.repeat(np.arange(len(texts)), parts)
-        place = np.arange(len(content)) - offset[text]
+        # a signature leaves out one of the three smaller partitions, and so has the other two
+        content = (content.reshape(-1, 3).sum(axis=1, dtype=np.uint64)[:, None] - content.reshape(-1, 3)).reshape(-1)
+        count = np.bincount(cell, minlength=total).reshape(-1, 3)
+        full = (count.sum(axis=1)[:, None] > count).reshape(-1)
+        text = np.repeat(np.arange(len(texts)), 3 * parts)
+        place = np.arange(total) - 3 * offset[text]
         name = mix(band.astype(np.uint64) + np.uint64(1))
-        certain = (np.add.reduceat(full.astype(np.int64), offset) if len(offset) else offset) - differ
+        # one difference changes two signatures, a second one in the same partition the third
+        changed = 2 * np.minimum(differ, parts) + np.clip(differ - parts, 0, parts)
+        certain = (np.add.reduceat(full.astype(np.int64), 3 * offset) if len(offset) else offset) - changed
         sure = certain > 0
         least[2 * texts + side] = np.maximum(certain, 1)
         values += [mix(content[full] + name[text[full]] * (place[full].astype(np.uint64) * np.uint64(2) + np.uint64(1))), name[~sure]]
@@ -366,12 +372,12 @@ def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "tex
     The row with the smallest key stays, one without a key only if no other has one. Of a repeated
     row one instance stays.
     """
-    columns = [F.col(f"`{c}`") for c in documents.columns]
+    row = F.col("_row")
     # two hashes of a whole row tell apart rows that share a key, or have none
-    marked = documents.withColumns({"_a": F.xxhash64(F.struct(*columns)), "_b": F.hash(F.struct(*columns))})
-    place = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), "_a", "_b")
-    found = similar_documents(marked.select(place.alias("_place"), F.col(text).alias("_text")), "_place", "_text")
+    marked = documents.select(F.struct("*").alias("_row")).withColumns({"_a": F.xxhash64("_row"), "_b": F.hash("_row")})
+    place = F.struct(row.getField(key).isNull().alias("last"), row.getField(key).alias("key"), "_a", "_b")
+    found = similar_documents(marked.select(place.alias("_place"), row.getField(text).alias("_text")), "_place", "_text")
     other = (F.col("_place") != F.col("component_id")).alias("other")
     extra = found.groupBy("_place._a", "_place._b", other).agg(F.count("*").alias("n")).filter("other or n > 1").checkpoint()
     once = marked.join(extra.filter("not other"), ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
-    return marked.join(extra, ["_a", "_b"], "left_anti").unionByName(once).select(*columns)
+    return marked.join(extra, ["_a", "_b"], "left_anti").unionByName(once).select("_row.*")

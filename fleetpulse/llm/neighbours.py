@@ -94,7 +94,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
             own = _matrix(batch.column("v"), width)
             # q.x = p.x + (q - p).x, and the last term is at most |q - p| |x|
             most = own @ pivots.T + np.sqrt((own**2).sum(axis=1))[:, None] * away
-            row, cell = np.nonzero(most * (1 + 1e-9) + 1e-6 >= sure)
+            row, cell = np.nonzero(most + 1e-9 * np.abs(most) + 1e-6 >= sure)  # allows for rounding
             for first in range(0, len(row), 10_000):
                 part = batch.take(pa.array(row[first : first + 10_000]))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell[first : first + 10_000])], names=["id", "v", "cell"])

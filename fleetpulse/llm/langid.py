@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.labelled import labelled_sample
 from fleetpulse.llm.mapping import add_text_columns
@@ -111,22 +112,27 @@ def fit_kernel_model(texts: list[str], languages: list[str], landmarks: int = 24
 
 def train_language_model(
     documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 300, landmarks: int = 24
-) -> KernelModel:
-    """Fit on at most ``per_language`` documents of each language with whole texts."""
+) -> KernelModel | None:
+    """Fit on at most ``per_language`` documents of each language with whole texts.
+
+    Rows without a key, language or text are left out. There is no model (None) if none remains.
+    """
     labels = documents.select(key, lang)
     rows, _ = labelled_sample(documents, labels, key, lang, per_language, text)
     if not rows.num_rows:
-        raise ValueError("no document has both a text and a language")
+        return None
     return fit_kernel_model(rows["text"].to_pylist(), rows["label"].to_pylist(), landmarks)
 
 
-def identify_language(documents: DataFrame, model: KernelModel, text: str = "text", keep: list[Column | str] = ()) -> DataFrame:
+def identify_language(documents: DataFrame, model: KernelModel | None, text: str = "text", keep: list[Column | str] = ()) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` to the columns ``keep``.
 
     A text that is null or has no letter gets ``und`` with score 0. Every row is scored by
     its whole text on its own, so repeated rows give repeated results, and an empty table
-    gives an empty one.
+    gives an empty one. Without a model every text gets ``und``.
     """
+    if model is None:
+        return documents.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("lang_score"))
 
     def score(model: KernelModel, texts: Texts) -> list[pa.Array]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.labelled import labelled_sample
 from fleetpulse.llm.mapping import add_text_columns
@@ -203,23 +204,29 @@ def calibrate(margin: np.ndarray, label: np.ndarray, shares: np.ndarray | None =
 
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", per_class: int = 1500, text: str = "text"
-) -> LineField:
-    """Fit on at most ``per_class`` whole documents of each label value (1 is good)."""
+) -> LineField | None:
+    """Fit on at most ``per_class`` whole documents of each label value (1 is good).
+
+    Rows without a key, label or text are left out. There is no model (None) if none remains.
+    """
     rows, counts = labelled_sample(documents, labels, key, label, per_class, text)
     good = np.array(rows["label"].to_pylist(), dtype=np.int64)
     if not len(good):
-        raise ValueError("no labelled document has a text")
+        return None
     sampled = np.bincount(good, minlength=2)
     shares = np.array([counts.get(k, 0) / max(sampled[k], 1) for k in (0, 1)])[good]
     return fit_line_field(rows["text"].to_pylist(), good, shares / shares.mean())
 
 
-def score_quality(documents: DataFrame, model: LineField, text: str = "text", keep: list[Column | str] = ()) -> DataFrame:
+def score_quality(documents: DataFrame, model: LineField | None, text: str = "text", keep: list[Column | str] = ()) -> DataFrame:
     """Add ``quality`` (0 to 1) and ``bad_lines`` to the columns ``keep``.
 
     A null text is scored as an empty one, which is one empty line. Rows are scored one by
-    one, so repeated rows give repeated results and an empty table gives an empty one.
+    one, so repeated rows give repeated results and an empty table gives an empty one. Without a
+    model nothing speaks for or against a text: all scores are 0.5, with no bad lines.
     """
+    if model is None:
+        return documents.select(*keep, F.lit(0.5).alias("quality"), F.lit(0).cast("bigint").alias("bad_lines"))
 
     def score(model: LineField, texts: Texts) -> list[pa.Array]:
         found = lines(texts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.days import export_day
+from fleetpulse.functions.days import DateLike, as_date, export_day
 from fleetpulse.operators.fleet import INSTALLED
 
 ATTRIBUTES = ("cmh_id", "asset_tag", "product", "status")
@@ -179,3 +179,28 @@ def early_failure_after_install(
             "median_days_to_failure"
         ),
     )
+
+
+def device_overview(
+    latest: DataFrame, assets: DataFrame, ranks: DataFrame, tag_types: DataFrame, issues: DataFrame, as_of: DateLike, window: int = 30
+) -> DataFrame:
+    """One wide row per device of the inventory: place, model, status, and how it has been failing.
+
+    ``latest`` is its last exported record and ``tag_types`` the SKU types of upper-cased tags. The
+    failing days of a device are distinct dates up to the report day, newest first: as long as the
+    n-th is n - 1 days back, it belongs to the run that is still going on.
+    """
+    t = F.lit(as_date(as_of))
+    days = issues.filter(F.col("ams_id").isNotNull() & (F.col("date") <= t)).select("ams_id", "date").distinct()
+    back, place = F.datediff(t, F.col("date")), F.row_number().over(Window.partitionBy("ams_id").orderBy(F.desc("date")))
+    failures = days.withColumn("_place", place).groupBy("ams_id").agg(
+        F.count_if(back < window).alias("failing_days"), F.max("date").alias("last_failure"),
+        F.min(F.when(back == F.col("_place") - 1, F.col("date"))).alias("failing_since"),
+    )
+    types = tag_types.groupBy("tag_key").agg(F.min("sku_type").alias("sku_type"))
+    found = latest.withColumn("tag_key", F.upper("asset_tag")).join(types, "tag_key", "left").join(ranks, "cmh_id", "left")
+    found = found.join(assets.select("ams_id", F.col("status").alias("current_status")), "ams_id", "left").join(failures, "ams_id", "left")
+    return found.select(
+        "ams_id", "asset_tag", "cmh_id", "ranking", "product", "sku_type", F.col("status").alias("exported_status"), "current_status",
+        F.coalesce("failing_days", F.lit(0)).alias("failing_days"), "last_failure", "failing_since",
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.days import DateLike, as_date
@@ -57,6 +57,48 @@ def case_device_audit(
     )
 
 
+def repair_durability(matches: DataFrame, issues: DataFrame, as_of: DateLike) -> DataFrame:
+    """How many closed tickets' devices failed again within a week and a month, per month of completion.
+
+    Only tickets with a full month behind them count. Each is joined with its own device's failing
+    days, of which there is one a day at most.
+    """
+    ready = matches.filter(F.col("completed_date") <= F.lit(as_date(as_of) - dt.timedelta(days=30)))
+    tickets = ready.select("asset_name", "completed_date", "case_number", "asset_id")
+    failing = issues.select("asset_id", "date").distinct()
+    after = F.datediff("date", "completed_date")
+    again = tickets.join(failing, "asset_id").filter(after.between(1, 30)).groupBy(*tickets.columns).agg(F.min(after).alias("_after"))
+    found = tickets.join(again, tickets.columns, "left")
+    by_month = found.groupBy(F.trunc("completed_date", "month").alias("month")).agg(
+        F.count("*").alias("tickets"), F.count_if(F.col("_after") <= 7).alias("failed_7"), F.count("_after").alias("failed_30")
+    )
+    return by_month.withColumn("failed_30_share", F.col("failed_30") / F.col("tickets"))
+
+
+def ticket_import_rejects(closed_import: DataFrame, cases: DataFrame, history: DataFrame) -> DataFrame:
+    """The imported tickets that the enrichment drops, each with the first reason that applies.
+
+    For a tag that is only written differently, ``inventory_tag`` has the inventory's spelling.
+    Tickets meet at most one row of each lookup, so a tag found at many clinics is no burden.
+    """
+    def plain(tag: str) -> Column:
+        return F.upper(F.trim(F.col(tag)))
+
+    tickets = closed_import.distinct().join(
+        cases.select("case_number", "cmh_id", F.lit(True).alias("_case")), "case_number", "left"
+    ).withColumn("_tag", plain("asset_name"))
+    tags = history.select("cmh_id", "asset_tag").distinct()
+    anywhere = tags.select(plain("asset_tag").alias("_tag")).distinct().withColumn("_known", F.lit(True))
+    there = tags.groupBy("cmh_id", plain("asset_tag").alias("_tag")).agg(F.min("asset_tag").alias("inventory_tag"))
+    dropped = tickets.join(tags.withColumnRenamed("asset_tag", "asset_name"), ["cmh_id", "asset_name"], "left_anti")
+    found = dropped.join(anywhere, "_tag", "left").join(there, ["cmh_id", "_tag"], "left")
+    reason = (
+        F.when(F.col("_case").isNull(), "unknown case").when(F.col("cmh_id").isNull(), "case without clinic")
+        .when(F.col("_known").isNull(), "unknown tag").when(F.col("inventory_tag").isNull(), "other clinic").otherwise("spelling")
+    )
+    return found.select("asset_name", "completed_date", "case_number", reason.alias("reason"), "inventory_tag")
+
+
 def header_of(columns: Sequence[str], wanted: str) -> str:
     """The column of a hand-made import that is called ``wanted``, or ends so in words of its own.
 
@@ -158,13 +200,10 @@ def match_tickets_to_cases(
     """Every (ticket, case) pair where the case of one of its assets ended in
     ``[completed_date - window_days, completed_date]``."""
     known = assets.filter(F.col("asset_id").isNotNull()).select("tag_key", "asset_id").distinct()
-    candidate = tickets.join(known, "tag_key").join(
-        cases.select("asset_id", "start_date", "end_date"), "asset_id"
-    )
-    fits = F.col("end_date").between(
-        F.date_sub("completed_date", window_days), F.col("completed_date")
-    )
-    return candidate.filter(fits)
+    ended = cases.select("asset_id", "start_date", "end_date").join(known, "asset_id")
+    # joined on the day too, so that a tag of many devices and tickets doesn't pair them all
+    days = F.explode(F.sequence(F.date_sub("completed_date", window_days), F.col("completed_date")))
+    return tickets.withColumn("end_date", days).join(ended, ["tag_key", "end_date"])
 
 
 def ticket_outage_match(

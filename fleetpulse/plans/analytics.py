@@ -19,6 +19,7 @@ from fleetpulse.operators import (
     reconcile,
 )
 from fleetpulse.plans.context import Inputs, inputs
+from fleetpulse.sources.publish import new_run_name, save_table
 
 
 def _runs(src: Inputs, as_of: DateLike | None, max_gap: int = 0) -> DataFrame:
@@ -327,3 +328,33 @@ def early_failure_after_install(spark: SparkSession, root: str) -> DataFrame:
     """How soon newly installed devices fail, per month of installation."""
     src = inputs(spark, root)
     return inventory.early_failure_after_install(src.table("asset_history"), src.issues)
+
+
+def repair_durability(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Share of closed tickets whose device failed again within a month of completion."""
+    src = inputs(spark, root)
+    t = src.as_of(as_of)
+    return reconcile.repair_durability(ticket_outage_match(spark, root, t), src.issues, t)
+
+
+def ticket_import_rejects(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Store the imported tickets that the enrichment drops, with the reasons, as a table of their own."""
+    src = inputs(spark, root)
+    rejects = reconcile.ticket_import_rejects(src.table("closed_ticket_import"), src.table("support_cases"), src.table("asset_history"))
+    return save_table(rejects, table or new_run_name("ticket_import_rejects"))
+
+
+def device_overview(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """One wide row per device: where it is, what it is, its status, and how it has been failing."""
+    src = inputs(spark, root)
+    types = quality.sku_type_names(src.table("tag_registry"), src.table("sku_catalog"), src.table("sku_types"))
+    return inventory.device_overview(
+        inventory.latest_asset_state(src.table("asset_history")), src.table("asset_current"),
+        episodes.clinic_ranking(src.table("clinic_accounts")), types, src.issues, src.as_of(as_of),
+    )
+
+
+def site_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of whole clinics, where many devices fail together."""
+    src = inputs(spark, root)
+    return rates.site_outages(src.table("asset_history"), src.issues)

@@ -30,9 +30,11 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, apply, checkpoint: str, name: str) -> None:
+def run_batches(stream: DataFrame, apply, checkpoint: str, name: str, mode: str = "append") -> None:
+    """Apply every micro-batch of what has been delivered so far, then stop."""
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -61,7 +63,7 @@ def stream_case_flags(
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch, f"b{batch_id:010d}")
 
-    _run(stream, apply, f"{target}/_checkpoint", "case_flags")
+    run_batches(stream, apply, f"{target}/_checkpoint", "case_flags")
     return store
 
 
@@ -115,7 +117,7 @@ def streaming_open_backlog(
         )
         overwrite_partitions(backlog, backlog_path, ["date"])
 
-    _run(stream, apply, f"{target}/_checkpoint", "open_backlog")
+    run_batches(stream, apply, f"{target}/_checkpoint", "open_backlog")
     if not path_exists(spark, backlog_path):
         return spark.createDataFrame(
             [], "device_type STRING, date DATE, failing_assets BIGINT, last_loaded_at TIMESTAMP"

@@ -3,8 +3,8 @@
 Queries are grouped by their nearest pivot. For every group a few numbers are kept: how far its
 queries lie from the pivot, and the score that each of them is sure to reach, known from a
 sample of the data. By these bounds a data vector is sent only to the groups where it could be
-among the best. Each group's data is cut into slices of bounded size, solved on their own, and
-the best of all slices are ranked.
+among the best. The queries of a crowded group are split, and each group's data is cut into slices of
+bounded size. These are solved on their own, and the best of all slices are ranked.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.textbytes import spans
+
 QUERIES_PER_GROUP = 512
+QUERIES_PER_TASK = 4_096
 VECTORS_PER_SLICE = 20_000
 SAMPLE = 2_048
 
@@ -85,8 +88,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), pa.array(cell), pa.array(away), pa.array(sure)], names=["id", "v", "cell", "away", "sure"])
 
     placed = queries.mapInArrow(place, "id bigint, v array<double>, cell bigint, away double, sure double")
-    cells = {r["cell"]: (r["away"], r["sure"]) for r in placed.groupBy("cell").agg(F.max("away").alias("away"), F.min("sure").alias("sure")).collect()}
-    away, sure = (np.array([cells.get(c, (0.0, np.inf))[i] for c in range(len(pivots))]) for i in (0, 1))
+    summary = placed.groupBy("cell").agg(F.max("away").alias("away"), F.min("sure").alias("sure"), F.count("*").alias("queries"))
+    cells = {r["cell"]: (r["away"], r["sure"], r["queries"]) for r in summary.collect()}  # one row for each pivot
+    away, sure, held = (np.array([cells.get(c, (0.0, np.inf, 0))[i] for c in range(len(pivots))]) for i in range(3))
+    parts = np.maximum(-(-held // QUERIES_PER_TASK), 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = sent.value[2]
@@ -95,13 +100,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
             # q.x = p.x + (q - p).x, and the last term is at most |q - p| |x|
             most = own @ pivots.T + np.sqrt((own**2).sum(axis=1))[:, None] * away
             row, cell = np.nonzero(most + 1e-9 * np.abs(most) + 1e-6 >= sure)  # allows for rounding
+            part = spans(np.zeros(len(cell), dtype=np.int64), parts[cell])
+            row, cell = np.repeat(row, parts[cell]), np.repeat(cell, parts[cell])
             for first in range(0, len(row), 10_000):
-                part = batch.take(pa.array(row[first : first + 10_000]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell[first : first + 10_000])], names=["id", "v", "cell"])
+                some = slice(first, first + 10_000)
+                sent_rows = batch.take(pa.array(row[some]))
+                yield pa.RecordBatch.from_arrays([*sent_rows.columns, pa.array(cell[some]), pa.array(part[some])], names=["id", "v", "cell", "part"])
 
     slices = max(1, math.ceil(total / VECTORS_PER_SLICE))
-    candidates = data.mapInArrow(send, "id bigint, v array<double>, cell bigint").withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
-    blocks = placed.select("id", "v", "cell", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))).alias("slice"))
+    candidates = data.mapInArrow(send, "id bigint, v array<double>, cell bigint, part bigint").withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
+    part = F.pmod(F.xxhash64("id"), F.element_at(F.lit(parts.tolist() or [1]), F.col("cell").cast("int") + 1)).alias("part")
+    blocks = placed.select("id", "v", "cell", part, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))).alias("slice"))
 
     def solve(own: pa.Table, near: pa.Table) -> pa.Table:
         found = []
@@ -112,6 +121,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
         query = np.repeat(np.array([q for q, _, _ in found], np.int64), [len(i) for _, i, _ in found])
         return pa.table([pa.array(query), pa.array(ids), pa.array(scores.astype(np.int64))], names=["query_id", "id", "score"])
 
-    solved = blocks.groupBy("cell", "slice").cogroup(candidates.groupBy("cell", "slice")).applyInArrow(solve, "query_id bigint, id bigint, score bigint")
+    solved = blocks.groupBy("cell", "part", "slice").cogroup(candidates.groupBy("cell", "part", "slice")).applyInArrow(solve, "query_id bigint, id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")  # k rows of each slice
     return solved.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

@@ -86,7 +86,7 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray, np.nda
         partner = np.minimum(most, sizes * 100 // percent)
         differ = (sizes + partner) * (100 - percent) // (100 + percent)
         widest = 2 * most * (100 - percent) // (100 + percent)
-        parts = np.where(widest == 0, 1, np.ceil(0.75 * widest).astype(np.int64) + 1)
+        parts = np.where(widest == 0, 1, np.ceil(0.6 * widest).astype(np.int64) + 1)
         offset = np.cumsum(parts) - parts
         total = 3 * int(parts.sum())
         cell = 3 * offset[owner] + (sets.features % (3 * parts[owner]).astype(np.uint64)).astype(np.int64)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from functools import reduce
 
 import pyarrow as pa
@@ -41,3 +43,15 @@ def labelled_sample(
         .toArrow()
     )
     return rows.sort_by([("_key", "ascending")]).select(["text", "label"]), counts
+
+
+def release_memory() -> None:
+    """Give the memory of data that is no longer used back to the system.
+
+    Spark's driver lives on long after a model has been fitted, and would hold on to it.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)

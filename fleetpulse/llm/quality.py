@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.labelled import labelled_sample
+from fleetpulse.llm.labelled import labelled_sample, release_memory
 from fleetpulse.llm.mapping import add_text_columns
 from fleetpulse.llm.textbytes import ALPHANUMERIC, VISIBLE, Hasher, Texts, byte_class, ordered, slices, words
 
@@ -215,7 +215,10 @@ def train_quality_model(
         return None
     sampled = np.bincount(good, minlength=2)
     shares = np.array([counts.get(k, 0) / max(sampled[k], 1) for k in (0, 1)])[good]
-    return fit_line_field(rows["text"].to_pylist(), good, shares / shares.mean())
+    model = fit_line_field(rows["text"].to_pylist(), good, shares / shares.mean())
+    del rows
+    release_memory()
+    return model
 
 
 def score_quality(documents: DataFrame, model: LineField | None, text: str = "text", keep: list[Column | str] = ()) -> DataFrame:

@@ -118,3 +118,34 @@ def test_empty_tables(spark, docs):
     assert jaccard.similar_documents(none).count() == 0
     assert substrings.remove_repeats(none).count() == 0
     assert paragraphs.repeated_paragraphs(none).count() == 0
+
+
+def test_benchmark_words_against_plain_search(spark):
+    few = ["ab", "Cd", "é", "7"]
+    texts = [" ".join(RANDOM.choices(few, k=RANDOM.randint(0, 60))) for _ in range(40)] + [None, "--", "AB"]
+    passages = [" ".join(RANDOM.choices(few, k=RANDOM.randint(0, 9))) for _ in range(30)] + [None, "ab", ";"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(f"i{n}", p) for n, p in enumerate(passages)], "item_id string, text string")
+    split = [[w.lower() for w in (t or "").split() if w.isalnum()] for t in texts]
+    items = [[w.lower() for w in (p or "").split() if w.isalnum()] for p in passages]
+    for block_bytes in (1, 40, 1 << 20):
+        found = decontamination.benchmark_matches(documents, benchmark, ["doc_id"], width=5, block_bytes=block_bytes)
+        matches = found.matches
+        rows = found.select("doc_id", "n_words", decontamination.words_hit(matches).alias("hit"), decontamination.matched_items(matches).alias("items")).collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            own, hit, named = split[row.doc_id], set(), set()
+            for number, item in enumerate(items):
+                size = min(5, len(item))
+                windows = [item[i : i + size] for i in range(len(item) - size + 1)] if item else []
+                for at in range(len(own)):
+                    if own[at : at + size] in windows:
+                        hit.update(range(at, at + size))
+                        named.add(f"i{number}")
+            assert (row.n_words, row.hit, row["items"]) == (len(own), len(hit), sorted(named))
+
+
+def test_empty_benchmark_leaves_all_documents(spark, docs):
+    none = spark.createDataFrame([], "item_id string, text string")
+    assert decontamination.remove_contaminated(docs, none).count() == len(TEXTS)
+    assert decontamination.remove_contaminated(docs.limit(0), none).columns == docs.columns

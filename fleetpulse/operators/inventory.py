@@ -91,13 +91,21 @@ def installed_device_days(history: DataFrame, status: str = INSTALLED) -> DataFr
 
 
 def installed_base_daily(history: DataFrame, status: str = INSTALLED) -> DataFrame:
-    """Installed devices and their clinics per day and product."""
-    rows = history.filter(F.col("status") == status).select(
-        export_day("export_date").alias("day"), "product", "ams_id", "cmh_id"
-    )
-    return rows.groupBy("day", "product").agg(
-        F.count_distinct("ams_id").alias("installed"),
-        F.count_distinct("cmh_id").alias("clinics"),
+    """Installed devices and their clinics per day and product.
+
+    Counted in steps that each combine before their shuffle: per device, per clinic, per day. A
+    device exported at several clinics on one day counts with the first of them.
+    """
+    devices = (
+        history.filter(F.col("status") == status)
+        .groupBy(export_day("export_date").alias("day"), "product", "ams_id")
+        .agg(F.collect_set("cmh_id").alias("clinics"))
+    )
+    placed = devices.select("day", "product", "ams_id", F.posexplode_outer("clinics").alias("place", "cmh_id"))
+    counted = F.col("ams_id").isNotNull() & (F.coalesce("place", F.lit(0)) == 0)
+    clinics = placed.groupBy("day", "product", "cmh_id").agg(F.count_if(counted).alias("devices"))
+    return clinics.groupBy("day", "product").agg(
+        F.sum("devices").alias("installed"), F.count("cmh_id").alias("clinics")
     )
 
 

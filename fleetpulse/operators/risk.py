@@ -47,7 +47,10 @@ def _failing_days(issues: DataFrame, lo: dt.date, before: dt.date) -> DataFrame:
 
 def _run_before(issues: DataFrame, start: dt.date) -> DataFrame:
     """How many days in a row, up to the one before ``start``, each asset had been failing."""
-    days = issues.filter(F.col("date") < F.lit(start)).select("asset_id", "date").distinct()
+    earlier = issues.filter(F.col("date") < F.lit(start)).select("asset_id", "date")
+    # only a run that reaches the day before needs its asset's history
+    failing = earlier.filter(F.col("date") == F.lit(start - dt.timedelta(days=1))).select("asset_id").distinct()
+    days = earlier.join(failing, "asset_id", "left_semi").distinct()
     back = F.row_number().over(Window.partitionBy("asset_id").orderBy(F.desc("date")))
     unbroken = days.withColumn("back", back).filter(F.datediff(F.lit(start), "date") == F.col("back"))
     return unbroken.groupBy("asset_id").agg(F.max("back").alias("earlier"))

@@ -103,12 +103,14 @@ def streaming_open_backlog(
         if not days:
             return
         overwrite_partitions(rows, rows_path, ["date", "batch"])
-        stored = spark.read.schema(
+        folders = [f"{rows_path}/date={d.isoformat()}" for d in days if d is not None]
+        if not folders:
+            return
+        # Only the touched days' folders are listed, so the cost does not grow with the history.
+        stored = spark.read.option("basePath", rows_path).schema(
             "device_type STRING, asset_id STRING, loaded_at TIMESTAMP, date DATE, batch BIGINT"
-        ).parquet(rows_path)
-        touched = stored.filter(
-            F.col("date").isin([d for d in days if d is not None]) & (F.col("batch") <= batch_id)
-        )
+        ).parquet(*folders)
+        touched = stored.filter(F.col("batch") <= batch_id)
         per_asset = touched.groupBy("device_type", "date", "asset_id").agg(
             F.max("loaded_at").alias("_last")
         )

@@ -7,7 +7,7 @@ rows of ``D - 2`` to ``D + 2`` (plus rows after the as-of day, which decide whet
 row on the as-of day is closed). The store keeps the feed and the flags partitioned by
 date, and applying a batch:
 
-1. writes the batch's rows under its own key, replacing any earlier attempt of the
+1. notes that the batch has begun and writes its rows under its own key, replacing any earlier attempt of the
    same batch (so reprocessing a batch, or restarting after a stop, stores it once);
 2. re-flags the days the batch can affect, reading only the days around them; when the
    batch moves the feed's first date ``d0`` earlier, the days around the old and the
@@ -73,6 +73,10 @@ class FlagStore:
     def marks_path(self) -> str:
         return f"{self.target}/_batches"
 
+    @property
+    def begun_path(self) -> str:
+        return f"{self.target}/_begun"
+
     def _marks(self) -> list[tuple[str, str, str]]:
         """Key, first date and digest of every batch applied; a key can have several digests."""
         names = done_keys(self.spark, self.marks_path)
@@ -106,6 +110,7 @@ class FlagStore:
         if not days:
             self._mark(key, None, digest)
             return
+        write_marker(self.spark, f"{self.begun_path}/{key}")
         overwrite_partitions(rows.withColumn("batch", F.lit(key)), self.feed_path, ["date", "batch"])
         dated = {d for d in days if d is not None}
         before = self.first_date()
@@ -115,10 +120,11 @@ class FlagStore:
             affected |= _around({before, d0}, 1)
         if any(d > self.as_of for d in dated):
             affected.add(self.as_of)  # its cases can close now, however far ahead the new days are
-        self._reflag(affected, d0, None in days, self.done_batches() | {key})
+        unfinished = done_keys(self.spark, self.begun_path) - self.done_batches() - {key}
+        self._reflag(affected, d0, None in days, unfinished)
         self._mark(key, min(dated) if dated else None, digest)
 
-    def _stored_rows(self, days: set[dt.date], undated: bool, include: set[str]) -> DataFrame:
+    def _stored_rows(self, days: set[dt.date], undated: bool, unfinished: set[str]) -> DataFrame:
         """Stored rows of the given days (and of days after the as-of day).
 
         Only those date folders are listed, so the cost does not grow with the history.
@@ -137,10 +143,11 @@ class FlagStore:
         if not paths:
             return self.spark.createDataFrame([], schema).drop("batch")
         stored = self.spark.read.schema(schema).option("basePath", self.feed_path).parquet(*paths)
-        return stored.filter(F.col("batch").isin(sorted(include))).drop("batch")
+        # Batches that stopped part way, one as a rule; they are stored whole when applied again.
+        return stored.filter(~F.col("batch").isin(sorted(unfinished))).drop("batch")
 
-    def _reflag(self, affected: set[dt.date], d0, undated: bool, include: set[str]) -> None:
-        rows = self._stored_rows(_around(affected, 1), undated, include)
+    def _reflag(self, affected: set[dt.date], d0, undated: bool, unfinished: set[str]) -> None:
+        rows = self._stored_rows(_around(affected, 1), undated, unfinished)
         classes = lifecycle.flag_classes(rows, self.as_of, d0)
         keep = F.col("date").isin(sorted(affected))
         if undated:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import episodes, lifecycle
 from fleetpulse.plans import pipelines
 from fleetpulse.sources.tables import SchemaMismatch, schema_of
-from fleetpulse.streaming.flag_store import FLAG_COLUMNS, incremental_case_flags
+from fleetpulse.streaming.flag_store import FLAG_COLUMNS, FlagStore, incremental_case_flags
 from golden import AS_OF, write_tables
 
 DAY = dt.date(2020, 10, 12)
@@ -54,6 +54,19 @@ def test_late_rows_of_an_applied_load_day(spark, scratch_dir):
         assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_rows_of_a_batch_that_stopped_wait_for_its_next_run(spark, scratch_dir, monkeypatch):
+    store = FlagStore(spark, os.path.join(scratch_dir, "flags"), DAY)
+    stopped, other = feed(spark, [9, 10]), feed(spark, [10, 11], "A2")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(store, "_reflag", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        store.apply(stopped, "first")
+    store.apply(other, "second")
+    assert {r.asset_id for r in store.flags().collect()} == {"A2"}
+    store.apply(stopped, "first")
+    expected = lifecycle.case_flags(stopped.unionByName(other), DAY, dt.date(2020, 10, 9)).select(*FLAG_COLUMNS)
+    assert sorted(map(str, store.flags().collect())) == sorted(map(str, expected.collect()))
+
+
 def test_refresh_stores_empty_reports(spark, scratch_dir):
     root, target = write_tables(spark, os.path.join(scratch_dir, "tables")), os.path.join(scratch_dir, "reports")
     full = {r.report: r.row_count for r in pipelines.report_refresh(spark, root, as_of=AS_OF, target=target).collect()}

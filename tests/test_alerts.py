@@ -40,3 +40,14 @@ def test_alerts_are_raised_corrected_and_resumed(spark, tmp_path):
 def test_no_deliveries_no_alerts(spark, tmp_path):
     os.makedirs(tmp_path / "in")
     assert alerts.streaming_outage_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), D0).count() == 0
+
+
+def test_a_batch_stores_only_the_outages_it_touches(spark, tmp_path):
+    source, target, today = str(tmp_path / "in"), str(tmp_path / "out"), D0 + dt.timedelta(days=30)
+    deliver(spark, source, 1, [("A", day, 1, 5) for day in (0, 1, 2, 8, 9)])
+    deliver(spark, source, 2, [("A", 10, 2, 7), ("A", 20, 2, 7)])
+    assert found(alerts.streaming_outage_alerts(spark, source, target, today, files_per_trigger=1)) == {
+        ("A", 0): (2, False, 1, (1, 5)), ("A", 8): (10, False, 2, (2, 7)),
+    }
+    latest = alerts.stored_outages(spark, target).filter("batch = 1").collect()
+    assert sorted((r.start - D0).days for r in latest) == [8, 20]

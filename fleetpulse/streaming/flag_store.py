@@ -27,6 +27,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.functions.days import DateLike, as_date
 from fleetpulse.operators import balances, lifecycle
@@ -40,6 +41,7 @@ FLAG_COLUMNS = (*FEED_COLUMNS, "new_case", "closed_case")
 SUMMARY_COLUMNS = (
     "device_type", "date", "open_cases", "new_cases", "previously_opened_cases", "closed_cases"
 )
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _SEP = "@"
 _DAY = dt.timedelta(days=1)
 
@@ -48,6 +50,10 @@ def _around(days: set[dt.date], reach: int) -> set[dt.date]:
     return {d + k * _DAY for d in days for k in range(-reach, reach + 1)}
 
 
+def flag_schema() -> StructType:
+    return schema_of("screen_issue_daily").add("new_case", "integer").add("closed_case", "integer")
+
+
 class FlagStore:
     def __init__(
         self, spark: SparkSession, target: str, as_of: DateLike, keep_summary: bool = False
@@ -134,10 +140,10 @@ class FlagStore:
             f"{self.feed_path}/{name}"
             for name in list_children(self.spark, self.feed_path)
             if name.startswith("date=") and name[5:] > self.as_of.isoformat()
-            and name[5:] != "__HIVE_DEFAULT_PARTITION__"
+            and name[5:] != NO_DATE
         ]
         if undated:
-            later.append(f"{self.feed_path}/date=__HIVE_DEFAULT_PARTITION__")
+            later.append(f"{self.feed_path}/date={NO_DATE}")
         paths = [p for p in folders + later if path_exists(self.spark, p)]
         schema = schema_of("screen_issue_daily").add("batch", "string")
         if not paths:
@@ -152,24 +158,24 @@ class FlagStore:
         keep = F.col("date").isin(sorted(affected))
         if undated:
             keep = keep | F.col("date").isNull()
-        classes = classes.filter(keep)
-        if not self.keep_summary:
-            overwrite_partitions(lifecycle.expand_weight(classes), self.flags_path, ["date"])
-            return
-        classes = classes.persist()
-        try:
-            overwrite_partitions(lifecycle.expand_weight(classes), self.flags_path, ["date"])
-            summary = balances.daily_case_summary(classes)
-            overwrite_partitions(summary, self.summary_path, ["date"])
-        finally:
-            classes.unpersist()
+        flags = lifecycle.expand_weight(classes.filter(keep))
+        overwrite_partitions(flags, self.flags_path, ["date"])
+        if self.keep_summary:
+            overwrite_partitions(balances.daily_case_summary(self._stored_flags(affected, undated)), self.summary_path, ["date"])
+
+    def _stored_flags(self, days: set[dt.date], undated: bool) -> DataFrame:
+        """The flagged rows of the given days, read from their folders alone."""
+        names = [d.isoformat() for d in sorted(days)] + ([NO_DATE] if undated else [])
+        paths = [p for p in (f"{self.flags_path}/date={name}" for name in names) if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], flag_schema())
+        return self.spark.read.schema(flag_schema()).option("basePath", self.flags_path).parquet(*paths)
 
     def flags(self) -> DataFrame:
         """The flagged rows of every stored batch."""
-        schema = schema_of("screen_issue_daily").add("new_case", "integer").add("closed_case", "integer")
         if not path_exists(self.spark, self.flags_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.flags_path).select(*FLAG_COLUMNS)
+            return self.spark.createDataFrame([], flag_schema())
+        return self.spark.read.schema(flag_schema()).parquet(self.flags_path).select(*FLAG_COLUMNS)
 
     def daily_summary(self) -> DataFrame:
         """The daily case summary of every stored batch."""

@@ -158,7 +158,8 @@ class FlagStore:
         keep = F.col("date").isin(sorted(affected))
         if undated:
             keep = keep | F.col("date").isNull()
-        flags = lifecycle.expand_weight(classes.filter(keep))
+        # each date's rows go to few tasks, so that it gets few files
+        flags = lifecycle.expand_weight(classes.filter(keep)).hint("rebalance", "date")
         overwrite_partitions(flags, self.flags_path, ["date"])
         if self.keep_summary:
             overwrite_partitions(balances.daily_case_summary(self._stored_flags(affected, undated)), self.summary_path, ["date"])

@@ -220,7 +220,7 @@ def incremental_case_flags(
     if not pending:
         return store.flags()
     waiting = keyed.filter(F.col("delivery").isin([key for key, _, _ in pending])) if done else keyed
-    overwrite_partitions(waiting, staged_path, ["delivery"])
+    overwrite_partitions(waiting.hint("rebalance", "delivery"), staged_path, ["delivery"])
     staged = spark.read.schema(schema_of("screen_issue_daily").add("delivery", "string")).parquet(
         staged_path
     )

@@ -83,3 +83,13 @@ def test_stream_summary_and_backlog(spark, scratch_dir):
         F.count_distinct("asset_id").alias("failing_assets"), F.max("loaded_at").alias("last_loaded_at")
     )
     assert same_rows(backlog, expected)
+
+
+def test_stream_keeps_few_files_per_day(spark, scratch_dir):
+    """However many tasks compute a batch, each day's flags and summary stay in one small file."""
+    source, target = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "summary")
+    _deliver(spark, source, late_feed())
+    feeds.streaming_daily_case_summary(spark, source, target, AS_OF, files_per_trigger=3)
+    for table in ("flags", "summary"):
+        for day, _, names in os.walk(os.path.join(target, "store", table)):
+            assert len([n for n in names if n.endswith(".parquet")]) <= 1, day

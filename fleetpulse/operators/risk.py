@@ -7,8 +7,7 @@ of the run ending yesterday. The label is whether it fails on ``L``. The model i
 on the days before the as-of day and scores the as-of day, so nothing on or after it is
 used for training or features.
 
-Features come from a bounded daily grid per recently failing asset and one window pass
-per asset, so the feature table grows linearly with the number of such assets;
+Features come from the list of an asset's recent failing days, so the feature table grows linearly with the number of such assets;
 training is Spark ML's distributed logistic regression.
 """
 
@@ -64,64 +63,45 @@ def risk_features(
 
     Scoring days run from ``as_of - training_days`` to ``as_of``; rows on or after the
     as-of day are never read, and the as-of day's label is left NULL. Each asset that
-    failed in the period gets one row per calendar day of the period (a bounded grid:
-    ``training_days + lookback + 1`` days), and every feature is a window over the
-    days before the scoring day, in one pass per asset after one shuffle by asset. Only the
-    length of a run looks further back, to the run's first day.
+    failed in the period has one short list of its failing days (at most
+    ``training_days + lookback``), from which the features of every scoring day are read, so
+    nothing is sorted. Only the length of a run looks further back, to the run's first day.
     """
     t = as_date(as_of)
     first = t - dt.timedelta(days=training_days)
     start = first - dt.timedelta(days=lookback)
     failing = _failing_days(issues, start, t)
-    grid = (
-        failing.select("asset_id")
-        .distinct()
-        .select(
-            "asset_id",
-            F.explode(F.sequence(F.lit(start), F.lit(t))).alias("day"),
-            F.lit(0).alias("failed"),
-        )
-    )
-    daily = (
-        grid.unionByName(failing)
-        .repartition("asset_id")
-        .groupBy("asset_id", "day")
-        .agg(F.max("failed").alias("failed"))
-        .join(_run_before(issues, start), "asset_id", "left")
-        .withColumn("earlier", F.coalesce("earlier", F.lit(0)))
+    # One sorted list of failing days per asset, counted from the period's first day
+    listed = failing.groupBy("asset_id").agg(F.sort_array(F.collect_set(F.datediff("day", F.lit(start)))).alias("_days"))
+    scored = (
+        listed.join(_run_before(issues, start), "asset_id", "left")
+        .withColumn("_at", F.explode(F.sequence(F.lit(lookback), F.lit(lookback + training_days))))
+        .withColumn("_before", F.filter("_days", lambda day: day < F.col("_at")))
+        .filter(F.size("_before") > 0)
     )
-    w = Window.partitionBy("asset_id").orderBy("day")
+    last = F.element_at("_before", -1)
 
     def failed_in(days_back: int):
-        return F.sum("failed").over(w.rowsBetween(-days_back, -1))
-
-    last_failure = F.max(F.when(F.col("failed") == 1, F.col("day"))).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    last_healthy = F.max(F.when(F.col("failed") == 0, F.col("day"))).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    yesterday = F.coalesce(F.lag("failed").over(w), F.lit(0))
-    # A run that already goes on when the grid starts is counted from its own first day.
-    run_length = F.when(
-        yesterday == 1,
-        F.coalesce(F.datediff("day", last_healthy) - 1, F.datediff("day", F.lit(start)) + F.col("earlier")),
-    ).otherwise(0)
-    featured = daily.select(
+        return F.size(F.filter("_before", lambda day: day >= F.col("_at") - days_back))
+
+    yesterday = (last == F.col("_at") - 1).cast("int")
+    # days in a row lie as far apart as their places in the list
+    run = F.size(F.filter("_before", lambda day, i: day - i == last - F.size("_before") + 1))
+    # A run that already goes on when the period starts is counted from its own first day.
+    run_length = F.when(yesterday == 1, run + F.when(run == F.col("_at"), F.coalesce("earlier", F.lit(0))).otherwise(0)).otherwise(0)
+    featured = scored.select(
         "asset_id",
-        F.col("day").alias("score_day"),
+        F.date_add(F.lit(start), F.col("_at")).alias("score_day"),
         yesterday.cast("double").alias("failed_yesterday"),
         failed_in(3).cast("double").alias("days_3"),
         failed_in(7).cast("double").alias("days_7"),
         failed_in(30).cast("double").alias("days_30"),
         failed_in(lookback).cast("double").alias("days_60"),
-        F.datediff("day", last_failure).cast("double").alias("days_since_last"),
+        (F.col("_at") - last).cast("double").alias("days_since_last"),
         run_length.cast("double").alias("run_length"),
-        F.when(F.col("day") == F.lit(t), F.lit(None).cast("double"))
-        .otherwise(F.col("failed").cast("double"))
-        .alias("label"),
+        F.when(F.col("_at") < lookback + training_days, F.array_contains("_days", F.col("_at")).cast("double")).alias("label"),
     )
-    return featured.filter((F.col("score_day") >= F.lit(first)) & (F.col("days_60") > 0))
+    return featured.filter("days_60 > 0")
 
 
 def next_day_failure_risk(issues: DataFrame, as_of: DateLike) -> DataFrame:

@@ -2,10 +2,13 @@
 the Parquet scan."""
 
 import os
+import re
 
 import pytest
 
+from fleetpulse.operators import facts, rates, risk
 from fleetpulse.plans import analytics, reports
+from fleetpulse.sources.tables import schema_of
 
 
 def plan_of(df) -> str:
@@ -59,3 +62,29 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "hours_offline" not in text and "issue_code" not in text
     text = plan_of(reports.disconnected_by_rank(spark, root))
     assert "ReadSchema: struct<date:date,ams_id:bigint,cmh_id:bigint,device_type:string>" in text
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _tables(spark):
+    history = spark.createDataFrame([], schema_of("asset_history"))
+    return history, spark.createDataFrame([], schema_of("screen_issue_daily"))
+
+
+def test_exports_and_failures_meet_in_one_aggregate(spark):
+    plan = _plan(rates.installed_days_with_failures(*_tables(spark)))
+    assert "Join" not in plan and "Sort" not in plan
+
+
+def test_risk_features_need_no_daily_grid(spark):
+    plan = _plan(risk.risk_features(_tables(spark)[1], "2024-04-29"))
+    assert plan.count("Window") <= 2  # only runs older than the period are put in order
+
+
+def test_facts_travel_by_device_once(spark):
+    history, issues = _tables(spark)
+    others = [spark.createDataFrame([], schema_of(t)) for t in ("clinic_accounts", "tag_registry", "sku_catalog", "sku_types")]
+    plan = _plan(facts.device_day_facts(history, issues, *others, facts.inventory_dates(history, issues)))
+    assert "hashpartitioning(ams_id" in plan and not re.search(r"hashpartitioning\(ams_id#\d+L?, (day|described)", plan)

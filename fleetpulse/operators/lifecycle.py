@@ -77,16 +77,14 @@ def copy_classes(rows: DataFrame, key: str = "asset_id") -> DataFrame:
             prev.alias("prev_date"), nxt.alias("next_date"), weight.cast("bigint").alias(WEIGHT)
         )
 
-    single = F.array(cls(F.col(_PREV), F.col(_NEXT), F.lit(1)))
-    several = F.filter(
-        F.array(
-            cls(F.col(_PREV), d, F.lit(1)),
-            cls(d, d, m - 2),
-            cls(d, F.col(_NEXT), F.lit(1)),
-        ),
-        lambda c: c[WEIGHT] > 0,
+    single = cls(F.col(_PREV), F.col(_NEXT), F.lit(1))
+    first, last = cls(F.col(_PREV), d, F.lit(1)), cls(d, F.col(_NEXT), F.lit(1))
+    # Plain cases rather than a filter over the array: Spark compiles them with the steps around them.
+    classes = (
+        F.when(m == 1, F.array(single))
+        .when(m == 2, F.array(first, last))
+        .otherwise(F.array(first, cls(d, d, m - 2), last))
     )
-    classes = F.when(m == 1, single).otherwise(several)
     return linked.select(*columns, F.inline(classes))
 
 

@@ -117,7 +117,9 @@ class FlagStore:
             self._mark(key, None, digest)
             return
         write_marker(self.spark, f"{self.begun_path}/{key}")
-        overwrite_partitions(rows.withColumn("batch", F.lit(key)), self.feed_path, ["date", "batch"])
+        # One file per day as a rule: among many tiny files, a few tasks would read nearly all of the rows later.
+        stored = rows.withColumn("batch", F.lit(key)).hint("rebalance", "date")
+        overwrite_partitions(stored, self.feed_path, ["date", "batch"])
         dated = {d for d in days if d is not None}
         before = self.first_date()
         d0 = min([d for d in (before, *dated) if d is not None], default=None)

@@ -93,3 +93,15 @@ def test_stream_keeps_few_files_per_day(spark, scratch_dir):
     for table in ("flags", "summary"):
         for day, _, names in os.walk(os.path.join(target, "store", table)):
             assert len([n for n in names if n.endswith(".parquet")]) <= 1, day
+
+
+def test_stream_keeps_one_feed_file_per_day_and_batch(spark, scratch_dir):
+    """A day whose rows come in several delivery files is stored in one file, not in one for each of them."""
+    source, target = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "summary")
+    _deliver(spark, source, late_feed())
+    feeds.streaming_daily_case_summary(spark, source, target, AS_OF)
+    found = {
+        day: len([n for n in names if n.endswith(".parquet")])
+        for day, _, names in os.walk(os.path.join(target, "store", "feed")) if "batch=" in day
+    }
+    assert found and set(found.values()) == {1}, found
